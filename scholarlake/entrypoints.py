@@ -17,9 +17,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scholarlake.functions import measures as M
+from scholarlake.operators import changes as C
+from scholarlake.operators import loading as L
+from scholarlake.operators import privacy as P
+from scholarlake.operators import quality as Q
+from scholarlake.operators import requests as R
 from scholarlake.plans import analyses as A
 from scholarlake.plans import dashboards as D
+from scholarlake.plans import refresh as S
+from scholarlake.plans import runs
+from scholarlake.schema import DATA_TABLES, LENGTH_LIMITS
+from scholarlake.session import new_run_dir
+from scholarlake.sources import clustered as K
+from scholarlake.sources import tables as T
 from scholarlake.sources.tables import Portfolio
+from scholarlake.streaming import headcount as SH
+from scholarlake.streaming import requests as SR
 
 RUN_DATE = dt.date(2026, 7, 1)
 
@@ -28,6 +42,10 @@ def _portfolio(spark: SparkSession, folder: str) -> Portfolio:
     return Portfolio.load(spark, folder)
 
 
+def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return T.read_table(spark, T.table_path(folder, table), table)
+
+
 # --- analyses -------------------------------------------------------------
 
 def lab_equipment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,3 +176,156 @@ def publication_collaboration(spark: SparkSession, folder: str) -> DataFrame:
 
 def peer_performance(spark: SparkSession, folder: str) -> DataFrame:
     return D.peer_performance(_portfolio(spark, folder))
+
+
+# --- links, measures and checks ----------------------------------------
+
+def authorship_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return T.authorship_pairs(_raw(spark, folder, "publication"))
+
+
+def funder_project_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return T.funder_project_pairs(_raw(spark, folder, "project"))
+
+
+def researcher_lab_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return T.researcher_lab_pairs(_raw(spark, folder, "researcher"))
+
+
+def project_credits(spark: SparkSession, folder: str) -> DataFrame:
+    return M.project_credits(_portfolio(spark, folder))
+
+
+def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_required_fields(T.read_tables(spark, folder, DATA_TABLES))
+
+
+def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_duplicate_keys(T.read_tables(spark, folder, DATA_TABLES))
+
+
+def check_duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_duplicate_emails(_raw(spark, folder, "researcher"))
+
+
+def check_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_orphans(T.read_tables(spark, folder, DATA_TABLES))
+
+
+def check_score_range(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_score_range(_raw(spark, folder, "evaluation"))
+
+
+def check_field_limits(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_field_limits(T.read_tables(spark, folder, list(LENGTH_LIMITS)))
+
+
+def check_change_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return R.check_change_requests(_raw(spark, folder, "change_request"))
+
+
+def masked_researchers(spark: SparkSession, folder: str) -> DataFrame:
+    return P.masked_researchers(_raw(spark, folder, "researcher"))
+
+
+# --- jobs that write ----------------------------------------------------
+# Each writes under a fresh folder in the session's checkpoint directory.
+
+def load_research_tables(spark: SparkSession, folder: str) -> DataFrame:
+    tables = T.read_tables(spark, folder, DATA_TABLES)
+    return L.load_research_tables(tables, new_run_dir(spark, "load_research_tables"))
+
+
+def _change_job(spark: SparkSession, folder: str, name: str, job, refreshed) -> DataFrame:
+    tables = T.read_tables(spark, folder)
+    return runs.run_change_job(tables, job, refreshed, new_run_dir(spark, name))
+
+
+def register_researchers(spark: SparkSession, folder: str) -> DataFrame:
+    return _change_job(spark, folder, "register_researchers", C.register_researchers,
+                       runs.REFRESHED["register"])
+
+
+def enrol_in_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _change_job(spark, folder, "enrol_in_events", C.enrol_in_events,
+                       runs.REFRESHED["enrol"])
+
+
+def discontinue_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return _change_job(spark, folder, "discontinue_projects", C.discontinue_projects,
+                       runs.REFRESHED["discontinue"])
+
+
+def apply_change_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return _change_job(spark, folder, "apply_change_requests", C.apply_change_requests,
+                       runs.REFRESHED["apply"])
+
+
+def dashboard_row_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.dashboard_row_diff(T.read_tables(spark, folder))
+
+
+def refresh_operational_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_run_dir(spark, "refresh_operational_dashboards")
+    return S.refresh_operational_dashboards(_portfolio(spark, folder), root, RUN_DATE)
+
+
+def refresh_strategic_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_run_dir(spark, "refresh_strategic_dashboards")
+    return S.refresh_strategic_dashboards(_portfolio(spark, folder), root)
+
+
+def write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
+    tables = T.read_tables(spark, folder, DATA_TABLES)
+    return K.write_clustered_tables(tables, new_run_dir(spark, "write_clustered_tables"))
+
+
+def nightly_portfolio_run(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_run_dir(spark, "nightly_portfolio_run")
+    return runs.nightly_portfolio_run(T.read_tables(spark, folder), root, RUN_DATE)
+
+
+def _extract(spark: SparkSession, folder: str, audience: str) -> DataFrame:
+    location = new_run_dir(spark, f"publish_{audience}_extract")
+    return S.publish_extract(_portfolio(spark, folder), audience, location)
+
+
+def publish_manager_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return _extract(spark, folder, "manager")
+
+
+def publish_coordinator_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return _extract(spark, folder, "coordinator")
+
+
+def publish_auditor_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return _extract(spark, folder, "auditor")
+
+
+# --- streams --------------------------------------------------------------
+# Each drains the table as a stream (available-now trigger) and returns the
+# final published result.
+
+def stream_enrolment_requests(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_enrolment_requests")
+    query = SR.stream_enrolment_requests(spark, T.read_tables(spark, folder),
+                                         T.stream_path(folder, "change_request"), work)
+    query.awaitTermination()
+    return SR.current_outcomes(spark, work)
+
+
+def stream_change_requests(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_change_requests")
+    query = SR.stream_change_requests(spark, T.read_tables(spark, folder),
+                                      T.stream_path(folder, "change_request"), work)
+    query.awaitTermination()
+    return SR.current_outcomes(spark, work)
+
+
+def stream_event_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_event_headcount")
+    query = SH.stream_event_headcount(spark, _raw(spark, folder, "researcher"),
+                                      _raw(spark, folder, "sci_event"),
+                                      T.stream_path(folder, "researcher_event"), work)
+    query.awaitTermination()
+    return SH.current_headcount(spark, work)

@@ -1,0 +1,65 @@
+, stops AS (
+  SELECT project_id, min(request_seq) AS stopped_at FROM change_request
+  WHERE kind = 'discontinue' AND project_id IS NOT NULL GROUP BY project_id),
+reg AS (SELECT * FROM change_request WHERE kind = 'register'),
+rflags AS (
+  SELECT r.request_seq, r.email,
+         coalesce(r.project_id IS NOT NULL
+                  AND EXISTS (SELECT 1 FROM project p
+                              WHERE p.project_id = r.project_id AND p.status = 'A')
+                  AND NOT EXISTS (SELECT 1 FROM stops d
+                                  WHERE d.project_id = r.project_id
+                                    AND d.stopped_at < r.request_seq), false) AS project_ok,
+         coalesce(r.researcher_name IS NOT NULL AND r.email IS NOT NULL AND r.degree IS NOT NULL
+                  AND r.workload_hours IS NOT NULL AND length(r.researcher_name) <= 255
+                  AND length(r.email) <= 255 AND length(r.degree) <= 100, false) AS fields_ok,
+         EXISTS (SELECT 1 FROM researcher x WHERE x.email = r.email) AS taken,
+         coalesce(r.lab_id IS NOT NULL AND EXISTS (
+           SELECT 1 FROM lab l WHERE l.lab_id = r.lab_id), false) AS lab_ok
+  FROM reg r),
+claims AS (
+  SELECT email, min(request_seq) AS first_seq FROM rflags
+  WHERE project_ok AND fields_ok AND NOT taken AND lab_ok GROUP BY email),
+rdec AS (
+  SELECT f.request_seq,
+         CASE WHEN NOT f.project_ok THEN 'project'
+              WHEN NOT f.fields_ok THEN 'field'
+              WHEN f.taken OR coalesce(c.first_seq < f.request_seq, false) THEN 'email'
+              WHEN NOT f.lab_ok THEN 'lab' END AS reason
+  FROM rflags f LEFT JOIN claims c USING (email)),
+added AS (
+  SELECT request_seq AS registered_at,
+         (SELECT coalesce(max(researcher_id), 0) FROM researcher)
+         + row_number() OVER (ORDER BY request_seq) AS researcher_id
+  FROM rdec WHERE reason IS NULL),
+enr AS (SELECT request_seq, researcher_id, event_id FROM change_request WHERE kind = 'enrol'),
+eflags AS (
+  SELECT q.request_seq, q.researcher_id, q.event_id,
+         coalesce(r.researcher_id IS NOT NULL AND r.active IS NOT NULL AND r.active <> 'S', false)
+           AS inactive,
+         EXISTS (SELECT 1 FROM enrol x
+                 WHERE x.researcher_id = q.researcher_id AND x.event_id = q.event_id) AS enrolled,
+         coalesce((r.researcher_id IS NOT NULL
+                   OR EXISTS (SELECT 1 FROM added n WHERE n.researcher_id = q.researcher_id
+                                                     AND n.registered_at < q.request_seq))
+                  AND EXISTS (SELECT 1 FROM sci_event s WHERE s.event_id = q.event_id), false)
+           AS known
+  FROM enr q LEFT JOIN researcher r ON r.researcher_id = q.researcher_id),
+efirst AS (
+  SELECT researcher_id, event_id, min(request_seq) AS first_seq FROM eflags
+  WHERE NOT inactive AND NOT enrolled AND known GROUP BY researcher_id, event_id),
+edec AS (
+  SELECT f.request_seq,
+         CASE WHEN f.inactive THEN 'inactive'
+              WHEN f.enrolled OR coalesce(x.first_seq < f.request_seq, false) THEN 'enrolled'
+              WHEN NOT f.known THEN 'unknown' END AS reason
+  FROM eflags f LEFT JOIN efirst x
+    ON x.researcher_id = f.researcher_id AND x.event_id = f.event_id),
+decided AS (
+  SELECT request_seq, reason FROM rdec
+  UNION ALL SELECT request_seq, reason FROM edec
+  UNION ALL SELECT request_seq, NULL FROM change_request WHERE kind = 'discontinue'
+  UNION ALL SELECT request_seq, 'kind' FROM change_request
+            WHERE kind IS NULL OR kind NOT IN ('register', 'enrol', 'discontinue'))
+SELECT c.request_seq, c.kind, d.reason IS NULL AS accepted, d.reason
+FROM change_request c JOIN decided d USING (request_seq)

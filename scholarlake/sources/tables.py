@@ -62,6 +62,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """Path pattern a file stream source can watch for table ``name``.
+
+    Stream sources watch directories or globs; the pattern matches the
+    table whether it is a single Parquet file or a folder of part files.
+    """
+    return f"{table_path(base_dir, name)}*"
+
+
 def read_tables(spark: SparkSession, base_dir: str, names=None) -> dict[str, DataFrame]:
     """Typed scans of the named tables (default: all twelve) under ``base_dir``."""
     return {n: read_table(spark, table_path(base_dir, n), n) for n in (names or SCHEMAS)}
