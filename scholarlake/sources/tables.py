@@ -14,6 +14,7 @@ prunes to the columns a query needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,27 +36,39 @@ def _compatible(found: T.DataType, declared: T.DataType) -> bool:
     return found == declared
 
 
+# Footer checks already passed in this process, keyed by (application, path):
+# whether the stored types equal the declared ones exactly.
+_CHECKED: dict[tuple[str, str], bool] = {}
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan ``path`` as table ``name`` with its declared column set and types.
 
     The Parquet footer's schema is compared with the declaration before any
-    data is read; extra columns are dropped, and a missing or mistyped
-    column raises ``SchemaMismatch``.
+    data is read (once per path and application); extra columns are
+    dropped, and a missing or mistyped column raises ``SchemaMismatch``.
+    Later scans use the declared schema directly, skipping inference.
     """
     declared = SCHEMAS[name]
+    key = (spark.sparkContext.applicationId, path)
+    exact = _CHECKED.get(key)
+    if exact is None:
+        found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+        problems = []
+        for field in declared.fields:
+            if field.name not in found:
+                problems.append(f"missing column {field.name}")
+            elif not _compatible(found[field.name], field.dataType):
+                problems.append(f"column {field.name} is {found[field.name].simpleString()}, "
+                                f"declared {field.dataType.simpleString()}")
+        if problems:
+            raise SchemaMismatch(f"{name} at {path}: " + "; ".join(problems))
+        exact = all(found[f.name] == f.dataType for f in declared.fields)
+        _CHECKED[key] = exact
+    if exact:
+        return spark.read.schema(declared).parquet(path)
     df = spark.read.parquet(path)
-    found = {f.name: f.dataType for f in df.schema.fields}
-    problems = []
-    for field in declared.fields:
-        if field.name not in found:
-            problems.append(f"missing column {field.name}")
-        elif not _compatible(found[field.name], field.dataType):
-            problems.append(f"column {field.name} is {found[field.name].simpleString()}, "
-                            f"declared {field.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch(f"{name} at {path}: " + "; ".join(problems))
-    return df.select([F.col(f.name).cast(f.dataType) if found[f.name] != f.dataType
-                      else F.col(f.name) for f in declared.fields])
+    return df.select([F.col(f.name).cast(f.dataType) for f in declared.fields])
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -71,9 +84,32 @@ def stream_path(base_dir: str, name: str) -> str:
     return f"{table_path(base_dir, name)}*"
 
 
-def read_tables(spark: SparkSession, base_dir: str, names=None) -> dict[str, DataFrame]:
+class TableSet(Mapping):
+    """Tables of one folder by name, each scanned when first looked up."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, names=None):
+        self._spark = spark
+        self._base_dir = base_dir
+        self._names = list(names or SCHEMAS)
+        self._loaded: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._loaded:
+            self._loaded[name] = read_table(self._spark, table_path(self._base_dir, name), name)
+        return self._loaded[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_tables(spark: SparkSession, base_dir: str, names=None) -> TableSet:
     """Typed scans of the named tables (default: all twelve) under ``base_dir``."""
-    return {n: read_table(spark, table_path(base_dir, n), n) for n in (names or SCHEMAS)}
+    return TableSet(spark, base_dir, names)
 
 
 def link_pairs(owner: DataFrame, name: str) -> DataFrame:
@@ -122,20 +158,39 @@ class Portfolio:
     ``funding``      distinct (funder_id, project_id), funder exists
     """
 
-    def __init__(self, tables: dict[str, DataFrame]):
-        self.tables = dict(tables)
-        for name, df in self.tables.items():
-            setattr(self, name, df)
+    def __init__(self, tables: Mapping[str, DataFrame] | None = None,
+                 loader: Callable[[str], DataFrame] | None = None):
+        if isinstance(tables, TableSet):
+            tables, loader = {}, tables.__getitem__
+        self._tables = dict(tables or {})
+        self._loader = loader
+
+    def __getattr__(self, name: str) -> DataFrame:
+        # Tables are loaded on first use, so a query scans only what it reads.
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._tables:
+            if self._loader is None:
+                raise AttributeError(f"table {name} was not given")
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table, loading those not used yet."""
+        return {name: getattr(self, name) for name in SCHEMAS
+                if name in self._tables or self._loader is not None}
 
     @classmethod
-    def load(cls, spark: SparkSession, base_dir: str, names=None) -> "Portfolio":
-        return cls(read_tables(spark, base_dir, names))
+    def load(cls, spark: SparkSession, base_dir: str) -> "Portfolio":
+        """A bundle whose tables are read from ``base_dir`` when first used."""
+        return cls(read_tables(spark, base_dir))
 
     def replace(self, **tables: DataFrame) -> "Portfolio":
         """A new bundle with some tables swapped (e.g. after a change job)."""
-        merged = dict(self.tables)
+        merged = dict(self._tables)
         merged.update(tables)
-        return Portfolio(merged)
+        return Portfolio(merged, self._loader)
 
     @cached_property
     def evaluations(self) -> DataFrame:
