@@ -161,8 +161,10 @@ def load_research_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFram
         cols = [f.name for f in SCHEMAS[table].fields if (table, f.name) not in LIST_COLUMNS]
         (decided[table].where(F.col("reason").isNull()).select(*cols)
          .write.mode("overwrite").parquet(f"{out}/clean/{table}"))
+    pair_columns = {t: (c1, c2) for t, ((c1, _), (c2, _)) in PAIR_TABLES.items()}
+    pair_columns.update({link: cols for link, (_, _, cols) in LINKS.items()})
     for name, df in pairs.items():
-        (df.where(F.col("reason").isNull()).drop("reason")
+        (df.where(F.col("reason").isNull()).select(*pair_columns[name])
          .write.mode("overwrite").parquet(f"{out}/clean/{name}"))
     spark = quarantine.sparkSession
     return spark.read.parquet(f"{out}/quarantine")

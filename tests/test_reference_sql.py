@@ -1,0 +1,25 @@
+"""Every query with reference SQL returns exactly what the SQL states."""
+
+from __future__ import annotations
+
+import pytest
+
+from scholarlake import entrypoints
+from scholarlake.plans.reference import reference_names, reference_sql
+from tests.conftest import duckdb_over, normalise
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_query_matches_reference_sql(spark, folder, name):
+    df = getattr(entrypoints, name)(spark, folder)
+    got = normalise(df.collect())
+    result = duckdb_over(folder).execute(reference_sql(name))
+    want = normalise(result.fetchall())
+    assert df.columns == [d[0] for d in result.description]
+    assert got == want
+
+
+def test_reference_results_are_not_empty(folder):
+    con = duckdb_over(folder)
+    empty = [n for n in reference_names() if not con.execute(reference_sql(n)).fetchall()]
+    assert empty == []
