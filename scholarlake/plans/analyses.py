@@ -221,15 +221,16 @@ def funder_cost_per_publication(p: Portfolio) -> DataFrame:
 def frequent_attendee_scores(p: Portfolio) -> DataFrame:
     """Evaluated researchers enrolled in more events than the mean enrolment count.
 
-    Threshold = enrolments / distinct enrolled researchers, compared exactly
-    as count x researchers > enrolments. Namesakes stay separate rows.
+    Threshold = enrolments / distinct enrolled researchers. An integer count
+    exceeds a ratio exactly when it exceeds the ratio's floor, so one
+    integer-division scalar states the test exactly. Namesakes stay
+    separate rows.
     """
     events = p.enrolments.groupBy("researcher_id").agg(F.count("*").alias("event_count"))
-    enrolments = events.agg(F.sum("event_count")).scalar()
-    enrolled = events.agg(F.count("*")).scalar()
+    floor_mean = events.agg(F.expr("sum(event_count) div count(1)")).scalar()
     scores = p.evaluations.groupBy("researcher_id").agg(
         F.sum("score").alias("total"), F.count("*").alias("n"))
-    frequent = events.where(F.col("event_count") * enrolled > enrolments)
+    frequent = events.where(F.col("event_count") > floor_mean)
     return (frequent.join(scores, "researcher_id")
             .join(_names(p, "researcher_name"), "researcher_id")
             .select("researcher_name", F.col("event_count").cast("long"),
@@ -304,18 +305,19 @@ def costly_low_output_projects(p: Portfolio) -> DataFrame:
     """Projects budgeted above the mean with credits below the mean per author.
 
     B = mean budget over project rows, tested exactly as budget x rows >
-    total budget. T = authorships / distinct authors, tested as credits x
-    authors < authorships. Status and flags do not matter.
+    total budget. T = authorships / distinct authors; an integer count is
+    below a ratio exactly when it is below the ratio's ceiling, so one
+    integer-division scalar states that test exactly. Status and flags do
+    not matter.
     """
     total_budget = p.project.agg(F.sum("budget")).scalar()
     projects = p.project.agg(F.count("*")).scalar()
-    per_author = authorship_counts(p)
-    authorships = per_author.agg(F.sum("authorships")).scalar()
-    authors = per_author.agg(F.count("*")).scalar()
+    ceil_mean = authorship_counts(p).agg(
+        F.expr("(sum(authorships) + count(1) - 1) div count(1)")).scalar()
     rows = (p.project.select("project_id", "project_name", "budget")
             .where(F.col("budget") * projects > total_budget)
             .join(project_credits(p), "project_id"))
-    return (rows.where(F.col("credits") * authors < authorships)
+    return (rows.where(F.col("credits") < ceil_mean)
             .select("project_name", "budget", F.col("credits").alias("publication_count")))
 
 
