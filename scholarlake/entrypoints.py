@@ -27,6 +27,7 @@ from scholarlake.plans import analyses as A
 from scholarlake.plans import dashboards as D
 from scholarlake.plans import refresh as S
 from scholarlake.plans import runs
+from scholarlake.plans import tracking
 from scholarlake.schema import DATA_TABLES, LENGTH_LIMITS
 from scholarlake.session import new_run_dir
 from scholarlake.sources import clustered as K
@@ -178,6 +179,14 @@ def peer_performance(spark: SparkSession, folder: str) -> DataFrame:
     return D.peer_performance(_portfolio(spark, folder))
 
 
+def report_progress_by_project(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.report_progress_by_project(_portfolio(spark, folder))
+
+
+def funder_yearly_commitments(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.funder_yearly_commitments(_portfolio(spark, folder))
+
+
 # --- links, measures and checks ----------------------------------------
 
 def authorship_pairs(spark: SparkSession, folder: str) -> DataFrame:
