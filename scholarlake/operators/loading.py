@@ -72,7 +72,10 @@ def _row_reason(table: str) -> Column:
 def _decide_rows(df: DataFrame, table: str) -> DataFrame:
     """Deduplicated rows of an entity table with their row-level reason."""
     key = KEYS[table]
-    rows = df.distinct()
+    # The only shuffle of full rows (report bodies reach 30,000 characters):
+    # hash-partitioning by key serves the exact deduplication, the per-key
+    # row count and every later join on the key without moving rows again.
+    rows = df.repartition(key).distinct()
     copies = (rows.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.count("*").alias("_holders")))
     decided = (rows.join(copies, key, "left")
@@ -111,6 +114,30 @@ def _with_orphans(df: DataFrame, refs, good: dict[str, DataFrame]) -> DataFrame:
     return out.drop(*[f"_ok{i}" for i in range(len(refs))])
 
 
+def _entity_orphans(decided: DataFrame, table: str, refs,
+                    good: dict[str, DataFrame]) -> DataFrame:
+    """'orphan' for entity rows whose references miss their parents.
+
+    Only a narrow projection (key and references) of the rows still
+    accepted is joined with the parents' ids; rows still accepted have
+    unique keys, so the keys of orphans are joined back to the full rows,
+    which stay where the key partitioning put them.
+    """
+    key = KEYS[table]
+    narrow = decided.where(F.col("reason").isNull()).select(key, *[c for c, _ in refs])
+    orphan_keys = None
+    for col, parent in refs:
+        parent_ids = good[parent].select(F.col(KEYS[parent]).alias(col))
+        bad = (narrow.where(F.col(col).isNotNull()).join(parent_ids, col, "left_anti")
+               .select(key))
+        orphan_keys = bad if orphan_keys is None else orphan_keys.unionByName(bad)
+    flagged = orphan_keys.distinct().withColumn("_orphan", F.lit(True))
+    return (decided.join(flagged, key, "left")
+            .withColumn("reason", F.coalesce(F.col("reason"),
+                                             F.when(F.col("_orphan"), F.lit("orphan"))))
+            .drop("_orphan"))
+
+
 def _quarantine(df: DataFrame, name: str, first: str, second: str | None) -> DataFrame:
     other = F.col(second).cast("long") if second else F.lit(None).cast("long")
     return df.where(F.col("reason").isNotNull()).select(
@@ -133,7 +160,7 @@ def load_research_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFram
         decided[table] = materialize(_decide_rows(tables[table], table), f"{out}/_decided/{table}")
     good = {t: _good_ids(decided[t], KEYS[t]) for t in PARENTS}
     for table, refs in CHILD_REFERENCES.items():
-        decided[table] = _with_orphans(_decide_rows(tables[table], table), refs, good)
+        decided[table] = _entity_orphans(_decide_rows(tables[table], table), table, refs, good)
 
     pairs = {}
     for table, ((c1, p1), (c2, p2)) in PAIR_TABLES.items():

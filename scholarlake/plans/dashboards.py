@@ -56,11 +56,13 @@ def funder_investment_vs_output(p: Portfolio) -> DataFrame:
                 .groupBy("funder_name")
                 .agg(F.sum(F.col("budget") * F.coalesce("w", F.lit(1)).cast("decimal(20,0)"))
                      .cast("decimal(25,2)").alias("total_invested")))
-    # Distinct papers per funder name: (name, project) pairs first, so a
-    # project funded by namesakes is expanded once.
+    # Distinct papers per funder name: a project's papers are deduplicated
+    # first (co-authoring members), then expanded to the (distinct) funder
+    # names funding the project.
+    project_papers = (members.join(auth, "researcher_id")
+                      .select("project_id", "publication_id").distinct())
     name_projects = links.select("funder_name", "project_id").distinct()
-    papers = (name_projects.join(members, "project_id")
-              .join(auth, "researcher_id")
+    papers = (name_projects.join(project_papers, "project_id")
               .groupBy("funder_name")
               .agg(F.count_distinct("publication_id").alias("publication_count")))
     return (invested.join(papers, "funder_name", "left")

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.operators import privacy
 from scholarlake.plans import dashboards as D
-from scholarlake.sources.store import publish
+from scholarlake.sources.store import publish_many
 from scholarlake.sources.tables import Portfolio, researcher_lab_pairs
 
 STRATEGIC: dict[str, Callable[[Portfolio], DataFrame]] = {
@@ -53,8 +54,8 @@ def _counts(spark: SparkSession, stored: dict[str, str], label: str) -> DataFram
 def publish_all(p: Portfolio, views: dict[str, Callable[[Portfolio], DataFrame]],
                 root: str, version: str, skip_complete: bool = True) -> dict[str, str]:
     """Publish each view as ``version``; already complete ones are kept."""
-    return {name: publish(fn(p), root, name, version, skip_complete)
-            for name, fn in views.items()}
+    return publish_many({name: fn(p) for name, fn in views.items()}, root, version,
+                        skip_complete)
 
 
 def refresh_operational_dashboards(p: Portfolio, root: str, as_of: dt.date,
@@ -113,11 +114,15 @@ def publish_extract(p: Portfolio, audience: str, location: str) -> DataFrame:
     Returns (dataset_name, row_count) counted from the written files.
     """
     spark = p.researcher.sparkSession
-    stored = {}
-    for name, df in AUDIENCES[audience](p).items():
+    frames = AUDIENCES[audience](p)
+
+    def write(name: str) -> str:
         path = f"{location.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored[name] = path
+        frames[name].write.mode("overwrite").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        stored = dict(zip(frames, pool.map(write, frames)))
     return _counts(spark, stored, "dataset_name")
 
 

@@ -8,7 +8,6 @@ private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -28,6 +27,12 @@ DEFAULT_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (deduplication, counts) lives off-heap in RocksDB, so
+    # it can grow with the data without pressuring executor heaps.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Independent dataset writes of one job run side by side.
+    "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -81,10 +86,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/runs/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path for a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -11,6 +11,8 @@ replaces it with identical content.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,19 @@ def publish(df: DataFrame, root: str, name: str, version: str,
     return path
 
 
+def publish_many(frames: dict[str, DataFrame], root: str, version: str,
+                 skip_complete: bool = False, parallelism: int = 4) -> dict[str, str]:
+    """Publish several independent datasets as ``version``, a few at a time.
+
+    Each dataset is its own Spark job; running a handful concurrently keeps
+    the cluster busy while small jobs finish. Returns name -> path.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(publish, df, root, name, version, skip_complete)
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def complete_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Fully written versions of dataset ``name``, oldest first."""
     fs, base = _fs(spark, f"{root.rstrip('/')}/{name}")
