@@ -12,8 +12,11 @@ Orphans cascade along references until nothing changes. In this schema the
 referenced tables (lab, researcher, project, sci_event, funder,
 publication) refer to nothing that can reject them (their own lists only
 produce links), so one pass over the referencing tables and links after
-the entity tables are decided is the fixed point; the entity decisions are
-written once and read back, so each child checks against stored ids.
+the entity tables are decided is the fixed point. Every decision is staged
+once under ``_decided`` and read back, so children check against stored
+ids and the quarantine and clean outputs are both cut from the same stored
+rows (no recomputation, no lineage to replay after a lost executor); the
+staging folder is removed when the outputs are written.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from scholarlake.schema import (
     SCHEMAS,
     required_columns,
 )
-from scholarlake.sources.store import materialize
+from scholarlake.sources.store import materialize_many, remove_own_folder
 
 # Entity tables other rows refer to, decided before their referrers.
 PARENTS = ["funder", "lab", "project", "researcher", "sci_event", "publication"]
@@ -155,12 +158,12 @@ def load_research_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFram
     quarantine as read back: table_name, row_id, other_id, reason.
     """
     out = out_dir.rstrip("/")
-    decided: dict[str, DataFrame] = {}
-    for table in PARENTS:
-        decided[table] = materialize(_decide_rows(tables[table], table), f"{out}/_decided/{table}")
+    decided: dict[str, DataFrame] = materialize_many(
+        {table: _decide_rows(tables[table], table) for table in PARENTS}, f"{out}/_decided")
     good = {t: _good_ids(decided[t], KEYS[t]) for t in PARENTS}
-    for table, refs in CHILD_REFERENCES.items():
-        decided[table] = _entity_orphans(_decide_rows(tables[table], table), table, refs, good)
+    decided.update(materialize_many(
+        {table: _entity_orphans(_decide_rows(tables[table], table), table, refs, good)
+         for table, refs in CHILD_REFERENCES.items()}, f"{out}/_decided"))
 
     pairs = {}
     for table, ((c1, p1), (c2, p2)) in PAIR_TABLES.items():
@@ -175,6 +178,7 @@ def load_research_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFram
                 .withColumn("reason", F.lit(None).cast("string")))
         parent1, parent2 = LINK_PARENTS[link]
         pairs[link] = _with_orphans(rows, [(first, parent1), (second, parent2)], good)
+    pairs = materialize_many(pairs, f"{out}/_decided")
 
     frames = [_quarantine(decided[t], t, KEYS[t], None) for t in ENTITY_TABLES]
     for table, ((c1, _), (c2, _)) in PAIR_TABLES.items():
@@ -182,16 +186,15 @@ def load_research_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFram
     for link, (_, _, (first, second)) in LINKS.items():
         frames.append(_quarantine(pairs[link], link, first, second))
     quarantine = reduce(lambda a, b: a.unionByName(b), frames).distinct()
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-
+    outputs = {"quarantine": quarantine}
     for table in ENTITY_TABLES:
         cols = [f.name for f in SCHEMAS[table].fields if (table, f.name) not in LIST_COLUMNS]
-        (decided[table].where(F.col("reason").isNull()).select(*cols)
-         .write.mode("overwrite").parquet(f"{out}/clean/{table}"))
+        outputs[f"clean/{table}"] = decided[table].where(F.col("reason").isNull()).select(*cols)
     pair_columns = {t: (c1, c2) for t, ((c1, _), (c2, _)) in PAIR_TABLES.items()}
     pair_columns.update({link: cols for link, (_, _, cols) in LINKS.items()})
     for name, df in pairs.items():
-        (df.where(F.col("reason").isNull()).select(*pair_columns[name])
-         .write.mode("overwrite").parquet(f"{out}/clean/{name}"))
-    spark = quarantine.sparkSession
-    return spark.read.parquet(f"{out}/quarantine")
+        outputs[f"clean/{name}"] = df.where(F.col("reason").isNull()).select(*pair_columns[name])
+    stored = materialize_many(outputs, out)["quarantine"]
+    # The decisions were staged by this run only to be read twice above.
+    remove_own_folder(stored.sparkSession, f"{out}/_decided")
+    return stored

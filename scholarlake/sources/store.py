@@ -25,6 +25,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created in this run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a dataset was fully written at ``path``."""
     fs, _ = _fs(spark, path)
@@ -41,6 +48,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_many(frames: dict[str, DataFrame], root: str,
+                     parallelism: int = 4) -> dict[str, DataFrame]:
+    """``materialize`` each frame at ``root/<name>``, a few at a time."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(materialize, df, f"{root.rstrip('/')}/{name}")
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def version_path(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name}/version={version}"
 
