@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scholarlake.schema import (
     DATA_TABLES,
@@ -35,21 +36,52 @@ def _first(table: str) -> str:
     return SCHEMAS[table].fields[0].name
 
 
+def check_not_null(df: DataFrame, cols: list[str], row_id: str) -> DataFrame:
+    """(column_name, row_id) for every null among ``cols``, in one scan."""
+    nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]),
+                     lambda x: x.isNotNull())
+    return df.select(F.explode(nulls).alias("column_name"),
+                     F.col(row_id).cast("long").alias("row_id"))
+
+
+def check_primary_key(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Non-null key values held by two or more rows, with their count."""
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+    return check_unique(df.where(present), cols)
+
+
+def check_unique(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Values of ``cols`` carried by two or more rows: cols + copies.
+
+    A grouped count (map-side partial counts), not a window, so a value
+    carried by a large share of rows never gathers in one task.
+    """
+    return (df.groupBy(*cols).agg(F.count("*").alias("copies"))
+            .where(F.col("copies") >= 2))
+
+
+def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_key: str,
+                      row_id: str) -> DataFrame:
+    """(row_id, missing_id) for non-null ``column`` values naming no parent row."""
+    return _orphans(child, "", row_id, F.col(column), parent, parent_key).drop("relation")
+
+
+def check_range(df: DataFrame, column: str, lo, hi, row_id: str) -> DataFrame:
+    """Distinct (row_id, value) with a non-null ``column`` outside [lo, hi]."""
+    value = F.col(column)
+    return (df.where(value.isNotNull() & ((value < lo) | (value > hi)))
+            .select(F.col(row_id).alias(row_id), value.alias(column)).distinct())
+
+
 def check_required_fields(tables: dict[str, DataFrame]) -> DataFrame:
     """Every null in a required column: (table_name, column_name, row_id).
 
     One scan per table: the names of the null columns of each row are
     gathered into an array and exploded, so only violating rows move on.
     """
-    frames = []
-    for table in DATA_TABLES:
-        cols = required_columns(table)
-        nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]),
-                         lambda x: x.isNotNull())
-        frames.append(tables[table]
-                      .select(F.lit(table).alias("table_name"),
-                              F.explode(nulls).alias("column_name"),
-                              F.col(_first(table)).cast("long").alias("row_id")))
+    frames = [check_not_null(tables[t], required_columns(t), _first(t))
+              .select(F.lit(t).alias("table_name"), "column_name", "row_id")
+              for t in DATA_TABLES]
     return _union(frames).distinct()
 
 
@@ -91,9 +123,8 @@ def check_duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_duplicate_emails(researcher: DataFrame) -> DataFrame:
     """Non-null e-mails held by two or more researcher rows (exact comparison)."""
-    return (researcher.where(F.col("email").isNotNull())
-            .groupBy("email").agg(F.count("*").alias("researcher_count"))
-            .where(F.col("researcher_count") >= 2))
+    return (check_primary_key(researcher, ["email"])
+            .select("email", F.col("copies").alias("researcher_count")))
 
 
 def _orphans(child: DataFrame, relation: str, row_id: str, ref: DataFrame,
@@ -128,9 +159,7 @@ def check_orphans(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_score_range(evaluation: DataFrame, lo: int = 1, hi: int = 5) -> DataFrame:
     """Evaluations with a non-null score outside [lo, hi], one row per id."""
-    return (evaluation.where(F.col("score").isNotNull() &
-                             ((F.col("score") < lo) | (F.col("score") > hi)))
-            .select("evaluation_id", "score").distinct())
+    return check_range(evaluation, "score", lo, hi, "evaluation_id")
 
 
 def check_field_limits(tables: dict[str, DataFrame]) -> DataFrame:
@@ -148,3 +177,32 @@ def check_field_limits(tables: dict[str, DataFrame]) -> DataFrame:
                       .select(F.lit(table).alias("table_name"), "v.column_name", "row_id",
                               F.col("v.char_length").cast("int").alias("char_length")))
     return _union(frames).distinct()
+
+
+def check_types(df: DataFrame, table: str) -> DataFrame:
+    """Values of an incoming batch that do not fit ``table``'s declared types.
+
+    For each declared column present in ``df``: a non-null value whose
+    conversion to the declared type fails (an invalid date, a number too
+    large for its decimal precision, text that is not a number) is reported
+    as 'type'; text longer than its declared limit as 'limit'. Returns
+    (column_name, value as text, reason) per offending value, plus the
+    row's first column as row_key when present.
+    """
+    limits = LENGTH_LIMITS.get(table, {})
+    key = _first(table)
+    frames = []
+    for f in SCHEMAS[table].fields:
+        if f.name not in df.columns or isinstance(f.dataType, T.ArrayType):
+            continue
+        source = F.col(f.name)
+        converted = source.try_cast(f.dataType)
+        bad = source.isNotNull() & converted.isNull()
+        reason = F.when(bad, F.lit("type"))
+        if f.name in limits:
+            reason = reason.when(F.length(source.cast("string")) > limits[f.name], F.lit("limit"))
+        row_key = F.col(key).cast("string") if key in df.columns else F.lit(None).cast("string")
+        frames.append(df.select(row_key.alias("row_key"), F.lit(f.name).alias("column_name"),
+                                source.cast("string").alias("value"), reason.alias("reason"))
+                      .where(F.col("reason").isNotNull()))
+    return _union(frames)

@@ -76,3 +76,15 @@ def test_load_rejects_with_first_reason_and_cascades(spark):
     # A rerun replaces the output with the same result.
     again = {tuple(r) for r in load_research_tables(t, out).collect()}
     assert again == q
+
+
+def test_type_check_finds_values_that_do_not_fit(spark):
+    # Made-up incoming batch with text-typed columns, as a front-end export delivers it.
+    batch = spark.createDataFrame(
+        [("1", "P", "12.50", "2024-02-30", "A"),
+         ("2", "Q", "12345678901234.00", "2024-02-28", "AB"),
+         ("x", "R", "abc", "2024-03-01", None)],
+        "project_id string, project_name string, budget string, start_date string, status string")
+    got = {(r.row_key, r.column_name, r.reason) for r in Q.check_types(batch, "project").collect()}
+    assert got == {("1", "start_date", "type"), ("2", "budget", "type"), ("2", "status", "limit"),
+                   ("x", "project_id", "type"), ("x", "budget", "type")}
