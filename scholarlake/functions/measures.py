@@ -30,9 +30,15 @@ def authored(p: Portfolio, *publication_cols: str) -> DataFrame:
             .distinct())
 
 
-def authorship_counts(p: Portfolio) -> DataFrame:
-    """researcher_id -> authorships (distinct papers), existing researchers only."""
+def authorship_counts(p: Portfolio, existing_only: bool = True) -> DataFrame:
+    """researcher_id -> authorships (distinct papers).
+
+    With ``existing_only`` False the author check is left to the caller's
+    own join with researchers, saving a pass over the counts.
+    """
     counts = authored(p).groupBy("researcher_id").agg(F.count("*").alias("authorships"))
+    if not existing_only:
+        return counts
     return counts.join(p.researcher.select("researcher_id"), "researcher_id", "left_semi")
 
 
@@ -43,7 +49,10 @@ def project_credits(p: Portfolio) -> DataFrame:
     twice and a member's papers count for each of their projects. Every
     project_id of ``project`` is present, with 0 when it has no members.
     """
-    per_member = p.memberships.join(authorship_counts(p), "researcher_id", "left")
+    # Members exist (member_pairs) and the final join from ``project`` drops
+    # pairs naming a missing project, so neither needs its own check here.
+    per_member = p.member_pairs.join(authorship_counts(p, existing_only=False),
+                                     "researcher_id", "left")
     credits = per_member.groupBy("project_id").agg(
         F.sum(F.coalesce("authorships", F.lit(0))).alias("credits"))
     return (p.project.select("project_id").join(credits, "project_id", "left")

@@ -194,7 +194,7 @@ def top_researcher_per_area(p: Portfolio) -> DataFrame:
     """
     links = (p.researcher_lab_pairs.join(p.lab.select("lab_id", "area"), "lab_id")
              .groupBy("researcher_id", "area").agg(F.count("*").alias("labs")))
-    per_id = links.join(authorship_counts(p), "researcher_id")
+    per_id = links.join(authorship_counts(p, existing_only=False), "researcher_id")
     per_name = (per_id.join(_names(p, "researcher_name"), "researcher_id")
                 .groupBy("area", "researcher_name")
                 .agg(F.sum(F.col("labs") * F.col("authorships")).cast("long")
@@ -347,7 +347,9 @@ def funder_impact_ranking(p: Portfolio, publishers=DEFAULT_PUBLISHERS) -> DataFr
     """
     impact_authors = (authored(p, "publisher").where(F.col("publisher").isin(*publishers))
                       .groupBy("researcher_id").agg(F.count("*").alias("k")))
-    per_project = (p.memberships.join(impact_authors, "researcher_id")
+    # Funding links come from project rows: memberships of missing projects
+    # drop out in the join with them.
+    per_project = (p.member_pairs.join(impact_authors, "researcher_id")
                    .groupBy("project_id").agg(F.sum("k").alias("k")))
     per_funder = (p.funding.join(per_project, "project_id")
                   .groupBy("funder_id").agg(F.sum("k").alias("k")))

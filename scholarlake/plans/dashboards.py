@@ -22,7 +22,7 @@ DEFAULT_STATUSES = ("A", "C", "P")
 
 def active_project_headcount(p: Portfolio) -> DataFrame:
     """Member count of every status-A project (any flag), 0 when unstaffed."""
-    heads = p.memberships.groupBy("project_id").agg(F.count("*").alias("participant_count"))
+    heads = p.member_pairs.groupBy("project_id").agg(F.count("*").alias("participant_count"))
     return (p.project.where(F.col("status") == STATUS_ACTIVE)
             .select("project_id", "project_name", "status")
             .join(heads, "project_id", "left")
@@ -45,7 +45,9 @@ def funder_investment_vs_output(p: Portfolio) -> DataFrame:
     """
     auth = authored(p)
     per_author = auth.groupBy("researcher_id").agg(F.count("*").alias("k"))
-    members = p.memberships
+    # Funding links come from project rows, so joins through them drop
+    # memberships of missing projects.
+    members = p.member_pairs
     weights = (members.join(per_author, "researcher_id", "left")
                .groupBy("project_id")
                .agg(F.sum(F.greatest(F.coalesce("k", F.lit(0)), F.lit(1))).alias("w")))
@@ -90,7 +92,7 @@ def area_productivity(p: Portfolio) -> DataFrame:
 def researcher_allocation(p: Portfolio, statuses=DEFAULT_STATUSES) -> DataFrame:
     """Distinct researchers per degree and project status among memberships."""
     projects = p.project.where(F.col("status").isin(*statuses)).select("project_id", "status")
-    return (p.memberships.join(projects, "project_id")
+    return (p.member_pairs.join(projects, "project_id")
             .join(p.researcher.select("researcher_id", "degree"), "researcher_id")
             .select("degree", "status", "researcher_id").distinct()
             .groupBy("degree", "status").agg(F.count("*").alias("researcher_count")))
@@ -131,7 +133,7 @@ def projects_due(p: Portfolio, as_of: dt.date, months: int = 6) -> DataFrame:
     due = (p.project.where((F.col("status") == STATUS_ACTIVE) &
                            within_months("end_date", as_of, months))
            .select("project_id", "project_name", "end_date"))
-    heads = (p.memberships.join(due.select("project_id"), "project_id", "left_semi")
+    heads = (p.member_pairs.join(due.select("project_id"), "project_id", "left_semi")
              .groupBy("project_id").agg(F.count("*").alias("m")))
     links = (p.funder_project_pairs.join(due, "project_id")
              .join(p.funder.select("funder_id", "funder_name"), "funder_id")
@@ -161,7 +163,7 @@ def expiring_scholarships(p: Portfolio, as_of: dt.date, months: int = 3) -> Data
               .select("project_id", "project_name", "end_date"))
     holders = (p.researcher.where(F.col("scholarship_type").isNotNull())
                .select("researcher_id", "researcher_name", "scholarship_type"))
-    rows = (p.memberships.join(ending, "project_id").join(holders, "researcher_id"))
+    rows = (p.member_pairs.join(ending, "project_id").join(holders, "researcher_id"))
     counts = rows.groupBy("researcher_id").agg(F.count("*").alias("holder_project_count"))
     return rows.join(counts, "researcher_id").select(
         "researcher_name", "scholarship_type", "project_name", "end_date",

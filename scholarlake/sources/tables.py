@@ -152,6 +152,7 @@ class Portfolio:
 
     ``evaluations``  one row per evaluation_id
     ``memberships``  distinct (researcher_id, project_id), both ends exist
+    ``member_pairs`` the same with only the researcher checked
     ``enrolments``   distinct (researcher_id, event_id), both ends exist
     ``authorships``  distinct (publication_id, researcher_id), author exists
     ``lab_links``    distinct (researcher_id, lab_id), lab exists
@@ -199,10 +200,18 @@ class Portfolio:
         return self.evaluation.dropDuplicates(["evaluation_id"])
 
     @cached_property
-    def memberships(self) -> DataFrame:
+    def member_pairs(self) -> DataFrame:
+        """Distinct memberships naming an existing researcher (project unchecked).
+
+        For queries that join ``project`` anyway, which drops pairs naming
+        a missing project without another pass over the memberships.
+        """
         pairs = self.researcher_project.select("researcher_id", "project_id").distinct()
-        return (pairs.join(_ids(self.researcher, "researcher_id"), "researcher_id", "left_semi")
-                .join(_ids(self.project, "project_id"), "project_id", "left_semi"))
+        return pairs.join(_ids(self.researcher, "researcher_id"), "researcher_id", "left_semi")
+
+    @cached_property
+    def memberships(self) -> DataFrame:
+        return self.member_pairs.join(_ids(self.project, "project_id"), "project_id", "left_semi")
 
     @cached_property
     def enrolments(self) -> DataFrame:
