@@ -23,6 +23,8 @@ def authored(p: Portfolio, *publication_cols: str) -> DataFrame:
     back to ``publication`` is needed. Author existence is not checked here:
     callers join ``researcher`` (for names) or use ``authorship_counts``.
     """
+    if p._authored is not None:
+        return p._authored.select("publication_id", "researcher_id", *publication_cols)
     cols = ["publication_id", *publication_cols]
     return (p.publication.select(*cols, F.explode("author_ids").alias("researcher_id"))
             .where(F.col("researcher_id").isNotNull())

@@ -145,6 +145,14 @@ def _ids(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull())
 
 
+# Publication columns carried along stored authorships.
+AUTHORED_ATTRIBUTES = ("title", "publisher", "category", "published_on")
+
+# Resolved relations a bundle can store once (see ``Portfolio.materialized``).
+RESOLVED = ("evaluations", "member_pairs", "memberships", "enrolments", "authorships",
+            "researcher_lab_pairs", "lab_links", "funder_project_pairs", "funding")
+
+
 class Portfolio:
     """The portfolio tables plus the resolved relations built from them.
 
@@ -165,6 +173,7 @@ class Portfolio:
             tables, loader = {}, tables.__getitem__
         self._tables = dict(tables or {})
         self._loader = loader
+        self._authored: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         # Tables are loaded on first use, so a query scans only what it reads.
@@ -193,6 +202,34 @@ class Portfolio:
         merged.update(tables)
         return Portfolio(merged, self._loader)
 
+    def materialized(self, root: str) -> "Portfolio":
+        """A bundle whose resolved relations are stored once under ``root``.
+
+        Jobs that build many datasets from the same tables (nightly run,
+        refreshes) read the deduplicated links and evaluations from these
+        files instead of re-deriving them from the raw tables for every
+        dataset; reading stored files also cuts the lineage a lost
+        executor would otherwise replay.
+        """
+        from scholarlake.sources.store import materialize_many
+
+        frames = {name: getattr(self, name) for name in RESOLVED}
+        frames["authored"] = self.authored_with_attributes
+        stored = materialize_many(frames, root)
+        bundle = Portfolio(self._tables, self._loader)
+        bundle._authored = stored.pop("authored")
+        bundle.__dict__.update(stored)
+        return bundle
+
+    @cached_property
+    def authored_with_attributes(self) -> DataFrame:
+        """Distinct authorships with the publication's title, publisher, category, date."""
+        cols = ["publication_id", *AUTHORED_ATTRIBUTES]
+        return (self.publication.select(*cols, F.explode("author_ids").alias("researcher_id"))
+                .where(F.col("researcher_id").isNotNull())
+                .select("publication_id", "researcher_id", *AUTHORED_ATTRIBUTES)
+                .distinct())
+
     @cached_property
     def evaluations(self) -> DataFrame:
         # Copies of an evaluation_id are whole-row copies, so deduplicating on

@@ -102,3 +102,14 @@ def test_clustered_tables_keep_every_row(spark):
     assert counts["project"] == t["project"].count()
     statuses = {n for n in os.listdir(f"{out}/project") if n.startswith("status=")}
     assert "status=A" in statuses
+
+
+def test_stored_relations_give_the_same_views(spark):
+    from scholarlake.plans.refresh import STRATEGIC, operational
+    p = Portfolio(read_tables(spark, data_dir("odd")))
+    stored = p.materialized(tempfile.mkdtemp(prefix="relations-"))
+    views = {**STRATEGIC, **operational(dt.date(2026, 7, 1)),
+             "active_project_headcount": D.active_project_headcount,
+             "event_enrolments": D.event_enrolments}
+    for name, fn in views.items():
+        assert sorted(fn(stored).collect()) == sorted(fn(p).collect()), name
