@@ -12,7 +12,7 @@ from scholarlake.plans import runs
 from scholarlake.sources.clustered import write_clustered_tables
 from scholarlake.sources.store import complete_versions, publish, read_current, row_diff
 from scholarlake.sources.tables import Portfolio, read_tables
-from tests.conftest import data_dir
+from tests.conftest import data_dir, normalise
 
 
 def test_readers_see_only_complete_versions(spark):
@@ -112,4 +112,4 @@ def test_stored_relations_give_the_same_views(spark):
              "active_project_headcount": D.active_project_headcount,
              "event_enrolments": D.event_enrolments}
     for name, fn in views.items():
-        assert sorted(fn(stored).collect()) == sorted(fn(p).collect()), name
+        assert normalise(fn(stored).collect()) == normalise(fn(p).collect()), name
