@@ -1,7 +1,7 @@
 """Audience-shaped data: masked researcher list and per-audience extracts.
 
-Access grants of the source system become jobs that publish exactly the
-rows and columns an audience may see. They shape data; access to the
+Each audience's access becomes a job that publishes exactly the rows and
+columns that audience may see. They shape data; access to the
 source files themselves is a storage-permission matter.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The mask the source system places between the kept prefix and the domain:
-# three dots, a carriage return, a line feed and '@'.
+# The mask placed between the kept prefix and the domain, as the masked
+# list has always shown it: three dots, a carriage return, a line feed, '@'.
 MASK_SEPARATOR = "...\r\n@"
 
 
@@ -20,7 +20,7 @@ def masked_email(email: str = "email", separator: str = MASK_SEPARATOR):
 
     The domain part ends at the next '@' (empty without one); a null
     address gives the separator alone. A local part of three characters or
-    fewer is fully shown, as in the source system.
+    fewer is fully shown, as the masked list has always done.
     """
     col = F.col(email)
     prefix = F.coalesce(F.substring(col, 1, 3), F.lit(""))

@@ -1,9 +1,8 @@
 """Set-based data-quality checks over whole tables or incoming batches.
 
-The source system enforces these rules row by row as declared constraints
-(NOT NULL, primary and unique keys, foreign keys, a CHECK on scores, column
-lengths). Parquet tables declare none, so each rule is a job that returns
-the violating rows. Every check is one pass over the table it reads plus,
+The data model declares these rules (required columns, primary and unique
+keys, foreign keys, a score range, column lengths). Parquet tables enforce
+none, so each rule is a job that returns the violating rows. Every check is one pass over the table it reads plus,
 for references, an anti join over distinct key values.
 """
 

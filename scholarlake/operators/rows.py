@@ -1,9 +1,8 @@
 """Row-level table changes as DataFrame transformations.
 
-The source system changes tables with INSERT (with column defaults and
-identity keys), UPDATE ... WHERE and DELETE ... WHERE inside procedures that
-raise on the first failing rule. Here each is a function returning a new
-DataFrame, so a job composes them and writes the result as a new version:
+Tables change through inserts (with column defaults and identity keys),
+updates and deletes guarded by rules that stop at the first failure. Here
+each is a function returning a new DataFrame, so a job composes them and writes the result as a new version:
 
 ``apply_defaults``  fill columns a batch omits (active 'S', status 'A')
 ``assign_ids``      give rows without a key the next surrogate keys

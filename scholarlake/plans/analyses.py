@@ -9,8 +9,8 @@ documented columns. Common semantics:
 * text compares exactly as stored, so spelling variants form their own
   groups, and rows keyed by a name merge namesakes.
 
-Several analyses reproduce counts that the source system computes over
-joins that multiply rows (a lab's equipment count times its headcount, a
+Several analyses report counts that are defined over joins that multiply
+rows (a lab's equipment count times its headcount, a
 researcher's memberships times evaluations). Those numbers are kept, but
 computed from per-id aggregates multiplied together, never by materialising
 the multiplied join: the product of two per-id counts costs one row per id.

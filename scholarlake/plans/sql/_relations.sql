@@ -1,4 +1,4 @@
--- Shared relations for the reference SQL (DuckDB dialect). Every query file
+-- Shared relations of the query statements (DuckDB dialect). Every query file
 -- in this folder is appended to this WITH list: it starts with SELECT, or
 -- with a comma and more named relations.
 --   ev     one row per evaluation_id

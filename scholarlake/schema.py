@@ -128,7 +128,7 @@ LINKS = {
     "researcher_lab": ("researcher", "lab_ids", ("researcher_id", "lab_id")),
 }
 
-# Project status and flag values as stored by the source system.
+# Project status and flag values as stored.
 STATUS_ACTIVE = "A"
 STATUS_CONCLUDED = "C"
 FLAG_YES = "S"

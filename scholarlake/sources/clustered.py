@@ -1,9 +1,9 @@
 """Physical layout of the stored tables for the joins and filters they serve.
 
-The source system speeds up its queries with B-tree indexes on foreign
-keys, bridge columns and a few filter columns (status, publication date,
-publisher, availability). Parquet has no indexes; the equivalent is to lay
-files out so that scans skip data: directory partitioning for a
+The portfolio queries join on foreign keys and bridge columns and filter
+on a few columns (status, publication date, publisher, availability); a
+row store would index them. Parquet has no indexes; the equivalent is to
+lay files out so that scans skip data: directory partitioning for a
 low-cardinality filter column (partition pruning), and range partitioning
 plus sorting for join and range-filter columns, so each file and row group
 covers a narrow key range and its min/max statistics let filters skip it.

@@ -1,4 +1,4 @@
-"""One-request-at-a-time model of the change jobs, used as the test oracle.
+"""One-request-at-a-time model of the change jobs, used as the expected result in tests.
 
 It follows the documented rules literally: requests in request_seq order,
 each decided against the tables as left by every earlier accepted request.
