@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarlake.session import checkpoint_dir
 from scholarlake.sources.tables import Portfolio
 
 
@@ -71,6 +72,10 @@ def rank_desc(df: DataFrame, metric: str, name: str = "rank") -> DataFrame:
     (1 + 2 + ... + k <= S); for a per-area or per-funder metric it is at
     most the number of areas or funders.
     """
+    # Both the value counts and the final join read ``df``; checkpointing it
+    # (reliable storage under spark.checkpoint.dir) computes it once.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     freq = df.groupBy(metric).agg(F.count("*").alias("_rows"))
     above = Window.orderBy(F.col(metric).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = freq.select(

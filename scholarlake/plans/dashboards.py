@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.functions.measures import authored, mean_of, rank_desc, within_months
 from scholarlake.schema import FLAG_YES, STATUS_ACTIVE
+from scholarlake.session import checkpoint_dir
 from scholarlake.sources.tables import Portfolio
 
 DEFAULT_STATUSES = ("A", "C", "P")
@@ -203,6 +204,9 @@ def peer_performance(p: Portfolio) -> DataFrame:
                   "researcher_id")
             .select("researcher_name", "degree", "area",
                     mean_of("total", "n").alias("avg_score")))
+    # Read by the peer means and by the final join: computed once.
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     peers = rows.groupBy("degree", "area").agg(
         F.avg("avg_score").alias("peer_avg_score"),
     ).select(F.col("degree").alias("peer_degree"), F.col("area").alias("peer_area"),
