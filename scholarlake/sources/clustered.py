@@ -11,6 +11,7 @@ covers a narrow key range and its min/max statistics let filters skip it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -56,19 +57,24 @@ def write_clustered_tables(tables: dict[str, DataFrame], out_dir: str,
     the written files.
     """
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, layout in LAYOUTS.items():
-        if name not in tables:
-            continue
+    chosen = [name for name in LAYOUTS if name in tables]
+
+    def write(name: str) -> str:
+        layout = LAYOUTS[name]
         path = f"{out_dir.rstrip('/')}/{name}"
         writer = clustered(tables[name], layout, files).write.mode("overwrite")
         if layout.partition_by:
             writer = writer.partitionBy(*layout.partition_by)
         writer.parquet(path)
-        rows.append(spark.read.parquet(path).select(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"),
-            F.lit(",".join(layout.partition_by)).alias("partition_by"),
-            F.lit(",".join(layout.cluster_by)).alias("cluster_by")))
+        return path
+
+    # Tables are independent: a few are written side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        paths = dict(zip(chosen, pool.map(write, chosen)))
+    rows = [spark.read.parquet(paths[name]).select(
+        F.lit(name).alias("table_name"), F.count("*").alias("row_count"),
+        F.lit(",".join(LAYOUTS[name].partition_by)).alias("partition_by"),
+        F.lit(",".join(LAYOUTS[name].cluster_by)).alias("cluster_by")) for name in chosen]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
