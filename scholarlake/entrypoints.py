@@ -187,6 +187,10 @@ def funder_yearly_commitments(spark: SparkSession, folder: str) -> DataFrame:
     return tracking.funder_yearly_commitments(_portfolio(spark, folder))
 
 
+def lab_equipment_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.lab_equipment_utilisation(_portfolio(spark, folder))
+
+
 # --- links, measures and checks ----------------------------------------
 
 def authorship_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 ``report_progress_by_project``  where each project stands by its reports
 ``funder_yearly_commitments``   what each active funder committed per start year
+``lab_equipment_utilisation``   how much of each area's equipment is busy or down
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.schema import FLAG_YES
+from scholarlake.schema import AVAILABLE, FLAG_YES, MAINTENANCE
 from scholarlake.sources.tables import Portfolio
 
 
@@ -50,3 +51,30 @@ def funder_yearly_commitments(p: Portfolio) -> DataFrame:
                  F.sum("budget").cast("decimal(25,2)").alias("total_budget"))
             .select("funder_name", F.col("start_year").cast("int"), "project_count",
                     "total_budget"))
+
+
+IN_USE = "Em Uso"
+
+
+def lab_equipment_utilisation(p: Portfolio) -> DataFrame:
+    """Per lab area (active labs): equipment by availability and the busy shares.
+
+    Availability values count only when stored exactly as 'Disponível',
+    'Em Uso' or 'Manutenção'; variants and nulls count in the total only.
+    in_use_share and maintenance_share are fractions of the total.
+    """
+    per_lab = p.equipment.groupBy("lab_id").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("availability") == AVAILABLE).alias("free"),
+        F.count_if(F.col("availability") == IN_USE).alias("busy"),
+        F.count_if(F.col("availability") == MAINTENANCE).alias("down"))
+    labs = p.lab.where(F.col("active") == FLAG_YES).select("lab_id", "area")
+    per_area = (per_lab.join(labs, "lab_id").groupBy("area")
+                .agg(F.sum("n").alias("equipment_count"), F.sum("free").alias("available_count"),
+                     F.sum("busy").alias("in_use_count"), F.sum("down").alias("maintenance_count")))
+    return per_area.select(
+        "area", *[F.col(c).cast("long").alias(c) for c in
+                  ("equipment_count", "available_count", "in_use_count", "maintenance_count")],
+        (F.col("in_use_count").cast("double") / F.col("equipment_count")).alias("in_use_share"),
+        (F.col("maintenance_count").cast("double") / F.col("equipment_count"))
+        .alias("maintenance_share"))
