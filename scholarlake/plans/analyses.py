@@ -327,10 +327,13 @@ def cross_lab_publications(p: Portfolio, min_labs: int = 2) -> DataFrame:
     Counts distinct (publication, lab) pairs over publications sharing a
     title; one author linked to two labs qualifies.
     """
-    # Lab links come from researcher rows, so their authors exist.
-    pairs = (authored(p, "title").join(p.lab_links, "researcher_id")
-             .select("publication_id", "title", "lab_id").distinct())
-    return (pairs.groupBy("title").agg(F.count("*").alias("lab_count"))
+    # Lab links come from researcher rows, so their authors exist. Ids only
+    # through the shuffles; titles are joined to per-publication counts.
+    pairs = (authored(p).join(p.lab_links, "researcher_id")
+             .select("publication_id", "lab_id").distinct())
+    per_publication = pairs.groupBy("publication_id").agg(F.count("*").alias("labs"))
+    return (per_publication.join(p.publication.select("publication_id", "title"), "publication_id")
+            .groupBy("title").agg(F.sum("labs").cast("long").alias("lab_count"))
             .where(F.col("lab_count") >= min_labs))
 
 

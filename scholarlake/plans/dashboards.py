@@ -178,12 +178,14 @@ def publication_collaboration(p: Portfolio) -> DataFrame:
     order and joined by ', ' (null when none is non-null). collect_set is
     bounded by the number of distinct degree values, not by author count.
     """
-    auth = authored(p, "title").join(
-        p.researcher.select("researcher_id", "degree"), "researcher_id")
-    grouped = auth.groupBy("publication_id", "title").agg(
-        F.count("*").alias("author_count"),
-        F.array_sort(F.collect_set("degree")).alias("degrees"))
-    return grouped.where(F.col("author_count") >= 2).select(
+    # Ids only through the shuffles; titles (up to 500 characters) are joined
+    # to the qualifying publications at the end.
+    auth = authored(p).join(p.researcher.select("researcher_id", "degree"), "researcher_id")
+    grouped = (auth.groupBy("publication_id")
+               .agg(F.count("*").alias("author_count"),
+                    F.array_sort(F.collect_set("degree")).alias("degrees"))
+               .where(F.col("author_count") >= 2))
+    return grouped.join(p.publication.select("publication_id", "title"), "publication_id").select(
         "title", "author_count",
         F.when(F.size("degrees") > 0, F.array_join("degrees", ", ")).alias("degrees"))
 
