@@ -113,3 +113,22 @@ def test_stored_relations_give_the_same_views(spark):
              "event_enrolments": D.event_enrolments}
     for name, fn in views.items():
         assert normalise(fn(stored).collect()) == normalise(fn(p).collect()), name
+
+
+def test_clustered_files_cover_disjoint_date_ranges(spark):
+    import pyarrow.parquet as pq
+    t = read_tables(spark, data_dir("sf0.01"))
+    out = tempfile.mkdtemp(prefix="clustered-")
+    write_clustered_tables({"publication": t["publication"]}, out, files=8).collect()
+    ranges = []
+    for name in sorted(os.listdir(f"{out}/publication")):
+        if not name.endswith(".parquet"):
+            continue
+        dates = pq.read_table(f"{out}/publication/{name}", columns=["published_on"]).column(0)
+        values = [d for d in dates.to_pylist() if d is not None]
+        if values:
+            assert values == sorted(values)  # sorted within the file too
+            ranges.append((values[0], values[-1]))
+    assert len(ranges) > 1
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
