@@ -289,8 +289,12 @@ def refresh_strategic_dashboards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
-    tables = T.read_tables(spark, folder, DATA_TABLES)
-    return K.write_clustered_tables(tables, new_run_dir(spark, "write_clustered_tables"))
+    """Validate the tables, then lay the clean relations out for their joins and filters."""
+    run = new_run_dir(spark, "write_clustered_tables")
+    L.load_research_tables(T.read_tables(spark, folder, DATA_TABLES), f"{run}/validated")
+    clean = {name: spark.read.parquet(f"{run}/validated/clean/{name}")
+             for name in L.CLEAN_RELATIONS}
+    return K.write_clustered_tables(clean, f"{run}/clustered")
 
 
 def nightly_portfolio_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,11 @@ from scholarlake.schema import (
 )
 from scholarlake.sources.store import materialize_many, remove_own_folder
 
+# Relations the validated load writes under ``clean/``.
+CLEAN_RELATIONS = ["funder", "lab", "equipment", "project", "researcher", "evaluation", "report",
+                   "sci_event", "publication", "researcher_project", "researcher_event",
+                   "authorship", "funder_project", "researcher_lab"]
+
 # Entity tables other rows refer to, decided before their referrers.
 PARENTS = ["funder", "lab", "project", "researcher", "sci_event", "publication"]
 

@@ -37,6 +37,9 @@ LAYOUTS: dict[str, Layout] = {
     "publication": Layout(cluster_by=("published_on", "publisher")),
     "researcher_project": Layout(cluster_by=("project_id", "researcher_id")),
     "researcher_event": Layout(cluster_by=("event_id", "researcher_id")),
+    "authorship": Layout(cluster_by=("researcher_id", "publication_id")),
+    "funder_project": Layout(cluster_by=("project_id", "funder_id")),
+    "researcher_lab": Layout(cluster_by=("lab_id", "researcher_id")),
 }
 
 
