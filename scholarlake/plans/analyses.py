@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from scholarlake.functions.measures import (
     authored,
     authorship_counts,
+    broadcast_if_small,
     mean_of,
     project_credits,
     rank_desc,
@@ -127,7 +128,8 @@ def score_vs_project_mean(p: Portfolio) -> DataFrame:
 
     The per-project mean is an aggregate joined back rather than a window,
     so a project holding a large share of evaluations is never sorted in a
-    single task.
+    single task; the per-project table is broadcast when its checked size
+    allows, so evaluations are not shuffled by a hot project id.
     """
     evals = p.evaluations.select("researcher_id", "project_id", "score", "evaluated_on")
     named = evals.join(_names(p, "researcher_name"), "researcher_id")
@@ -136,7 +138,7 @@ def score_vs_project_mean(p: Portfolio) -> DataFrame:
              .join(p.project.select("project_id", "project_name"), "project_id")
              .select("project_id", "project_name",
                      mean_of("total", "n").alias("project_avg_score")))
-    return named.join(means, "project_id").select(
+    return named.join(broadcast_if_small(means), "project_id").select(
         "researcher_name", "project_name", "score", "evaluated_on", "project_avg_score")
 
 

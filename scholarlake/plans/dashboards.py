@@ -13,7 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.functions.measures import authored, mean_of, rank_desc, within_months
+from scholarlake.functions.measures import (
+    authored,
+    broadcast_if_small,
+    mean_of,
+    rank_desc,
+    within_months,
+)
 from scholarlake.schema import FLAG_YES, STATUS_ACTIVE
 from scholarlake.session import checkpoint_dir
 from scholarlake.sources.tables import Portfolio
@@ -215,5 +221,7 @@ def peer_performance(p: Portfolio) -> DataFrame:
              "peer_avg_score")
     same_group = (F.col("degree").eqNullSafe(F.col("peer_degree")) &
                   (F.col("area") == F.col("peer_area")))
-    return rows.join(peers, same_group).select(
+    # Few (degree, area) groups: a hash join on them would run in as many
+    # tasks as groups, so the checked-small peer table is broadcast instead.
+    return rows.join(broadcast_if_small(peers), same_group).select(
         "researcher_name", "degree", "area", "avg_score", "peer_avg_score")
