@@ -59,8 +59,10 @@ def funder_investment_vs_output(p: Portfolio) -> DataFrame:
                .groupBy("project_id")
                .agg(F.sum(F.greatest(F.coalesce("k", F.lit(0)), F.lit(1))).alias("w")))
     active = p.funder.where(F.col("active") == FLAG_YES).select("funder_id", "funder_name")
-    links = (p.funder_project_pairs.join(active, "funder_id")
-             .join(p.project.select("project_id", "budget"), "project_id"))
+    # The budget rides along the explode of the project's funder list.
+    links = (p.project.select("project_id", "budget", F.explode("funder_ids").alias("funder_id"))
+             .where(F.col("funder_id").isNotNull()).distinct()
+             .join(active, "funder_id"))
     invested = (links.join(weights, "project_id", "left")
                 .groupBy("funder_name")
                 .agg(F.sum(F.col("budget") * F.coalesce("w", F.lit(1)).cast("decimal(20,0)"))
