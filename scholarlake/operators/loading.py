@@ -31,7 +31,6 @@ from scholarlake.schema import (
     KEYS,
     LENGTH_LIMITS,
     LINKS,
-    LIST_COLUMNS,
     SCHEMAS,
     required_columns,
 )
@@ -146,6 +145,23 @@ def _entity_orphans(decided: DataFrame, table: str, refs,
             .drop("_orphan"))
 
 
+def _with_clean_list(rows: DataFrame, table: str, list_col: str, cols: tuple[str, str],
+                     links: DataFrame) -> DataFrame:
+    """Replace ``list_col`` by the row's clean links (sorted, each once).
+
+    A null list stays null; a list whose elements were all rejected becomes
+    empty. The clean table keeps the declared schema, so every analysis
+    runs on it unchanged.
+    """
+    key = KEYS[table]
+    element = cols[1] if cols[0] == key else cols[0]
+    clean = (links.where(F.col("reason").isNull())
+             .groupBy(key).agg(F.array_sort(F.collect_list(element)).alias("_clean")))
+    rebuilt = F.when(F.col(list_col).isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_clean"), F.array().cast(SCHEMAS[table][list_col].dataType)))
+    return rows.join(clean, key, "left").withColumn(list_col, rebuilt).drop("_clean")
+
+
 def _quarantine(df: DataFrame, name: str, first: str, second: str | None) -> DataFrame:
     other = F.col(second).cast("long") if second else F.lit(None).cast("long")
     return df.where(F.col("reason").isNotNull()).select(
@@ -156,8 +172,9 @@ def _quarantine(df: DataFrame, name: str, first: str, second: str | None) -> Dat
 def load_research_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Validate the raw tables and write ``clean/<relation>`` and ``quarantine``.
 
-    Writes the nine entity tables (without their list columns), the two
-    link tables and the three list-derived link tables. Every write
+    Writes the nine entity tables (lists holding only their clean links, so
+    the clean tables have the declared schema), the two link tables and
+    the three list-derived link tables. Every write
     replaces its target, and every step is deterministic, so a rerun after
     a stop replaces partial output with the same result. Returns the
     quarantine as read back: table_name, row_id, other_id, reason.
@@ -192,11 +209,14 @@ def load_research_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFram
         frames.append(_quarantine(pairs[link], link, first, second))
     quarantine = reduce(lambda a, b: a.unionByName(b), frames).distinct()
     outputs = {"quarantine": quarantine}
-    for table in ENTITY_TABLES:
-        cols = [f.name for f in SCHEMAS[table].fields if (table, f.name) not in LIST_COLUMNS]
-        outputs[f"clean/{table}"] = decided[table].where(F.col("reason").isNull()).select(*cols)
     pair_columns = {t: (c1, c2) for t, ((c1, _), (c2, _)) in PAIR_TABLES.items()}
     pair_columns.update({link: cols for link, (_, _, cols) in LINKS.items()})
+    for table in ENTITY_TABLES:
+        kept = decided[table].where(F.col("reason").isNull())
+        for link, (owner, list_col, cols) in LINKS.items():
+            if owner == table:
+                kept = _with_clean_list(kept, table, list_col, cols, pairs[link])
+        outputs[f"clean/{table}"] = kept.select(*[f.name for f in SCHEMAS[table].fields])
     for name, df in pairs.items():
         outputs[f"clean/{name}"] = df.where(F.col("reason").isNull()).select(*pair_columns[name])
     stored = materialize_many(outputs, out)["quarantine"]

@@ -27,6 +27,8 @@ DEFAULT_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Partition folder values (e.g. project status) stay text as stored.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     # Streaming state (deduplication, counts) lives off-heap in RocksDB, so
     # it can grow with the data without pressuring executor heaps.
     "spark.sql.streaming.stateStore.providerClass":

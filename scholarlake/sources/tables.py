@@ -75,6 +75,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def resolve_table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """``<name>.parquet`` under ``base_dir`` if present, else the folder ``<name>``.
+
+    Exports arrive as one ``<name>.parquet`` per table; the validated and
+    clustered layouts this library writes use a folder per table.
+    """
+    exported = table_path(base_dir, name)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(exported)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return exported if fs.exists(path) else f"{base_dir.rstrip('/')}/{name}"
+
+
 def stream_path(base_dir: str, name: str) -> str:
     """Path pattern a file stream source can watch for table ``name``.
 
@@ -97,7 +110,8 @@ class TableSet(Mapping):
         if name not in self._names:
             raise KeyError(name)
         if name not in self._loaded:
-            self._loaded[name] = read_table(self._spark, table_path(self._base_dir, name), name)
+            self._loaded[name] = read_table(
+                self._spark, resolve_table_path(self._spark, self._base_dir, name), name)
         return self._loaded[name]
 
     def __iter__(self):

@@ -88,3 +88,32 @@ def test_type_check_finds_values_that_do_not_fit(spark):
     got = {(r.row_key, r.column_name, r.reason) for r in Q.check_types(batch, "project").collect()}
     assert got == {("1", "start_date", "type"), ("2", "budget", "type"), ("2", "status", "limit"),
                    ("x", "project_id", "type"), ("x", "budget", "type")}
+
+
+def test_clean_and_clustered_outputs_feed_the_analyses(spark):
+    from scholarlake import entrypoints
+    from scholarlake.sources.clustered import write_clustered_tables
+    from scholarlake.sources.tables import Portfolio, read_tables
+    from scholarlake.plans.statements import statement_sql
+    from tests.conftest import data_dir, normalise
+    import duckdb
+    out = tempfile.mkdtemp(prefix="load-")
+    load_research_tables(read_tables(spark, data_dir("odd")), out)
+    clean = f"{out}/clean"
+    laid = f"{out}/laid"
+    write_clustered_tables(dict(read_tables(spark, clean, ["project", "publication", "researcher"])),
+                           laid).collect()
+    con = duckdb.connect()
+    for name in ["funder", "lab", "equipment", "project", "researcher", "evaluation", "report",
+                 "sci_event", "publication", "researcher_project", "researcher_event"]:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{clean}/{name}/*.parquet')")
+    for query in ["funder_portfolio", "top_researcher_per_area", "projects_due", "event_hours"]:
+        got = normalise(getattr(entrypoints, query)(spark, clean).collect())
+        assert got == normalise(con.execute(statement_sql(query)).fetchall()), query
+    # Clean lists hold only links that survived validation.
+    orphans = Q.check_orphans(read_tables(spark, clean, [
+        "funder", "lab", "equipment", "project", "researcher", "evaluation", "report",
+        "sci_event", "publication", "researcher_project", "researcher_event"]))
+    assert orphans.count() == 0
+    # The clustered project table is partitioned by status and reads back whole.
+    assert Portfolio.load(spark, laid).project.count() == read_tables(spark, clean)["project"].count()
