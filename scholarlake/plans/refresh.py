@@ -62,18 +62,25 @@ def refresh_operational_dashboards(p: Portfolio, root: str, as_of: dt.date,
                                    run_id: str = "0") -> DataFrame:
     """Recompute and replace the six operational views with one run date.
 
-    The version is named by the run date (and run id), so a restart with
-    the same ``as_of`` finishes the views a stopped run had not stored.
+    The version is named by the run date and ``run_id``, so a restart with
+    the same ``as_of`` finishes the views a stopped run had not stored; pass
+    a new ``run_id`` to republish the same date after the tables changed.
     """
     spark = p.researcher.sparkSession
     stored = publish_all(p, operational(as_of), root, f"{as_of:%Y%m%d}-{run_id}")
     return _counts(spark, stored, "view_name")
 
 
-def refresh_strategic_dashboards(p: Portfolio, root: str, run_id: str = "0") -> DataFrame:
-    """Recompute and replace the four strategic views."""
+def refresh_strategic_dashboards(p: Portfolio, root: str, run_id: str | None = None
+                                 ) -> DataFrame:
+    """Recompute and replace the four strategic views.
+
+    The version is ``run_id`` (default: today's date as YYYYMMDD); a restart
+    of a stopped run with the same ``run_id`` finishes the remaining views,
+    and a later run publishes a newer version.
+    """
     spark = p.researcher.sparkSession
-    stored = publish_all(p, STRATEGIC, root, run_id)
+    stored = publish_all(p, STRATEGIC, root, run_id or f"{dt.date.today():%Y%m%d}")
     return _counts(spark, stored, "view_name")
 
 

@@ -117,3 +117,18 @@ def test_clean_and_clustered_outputs_feed_the_analyses(spark):
     assert orphans.count() == 0
     # The clustered project table is partitioned by status and reads back whole.
     assert Portfolio.load(spark, laid).project.count() == read_tables(spark, clean)["project"].count()
+
+
+def test_typed_scan_rejects_missing_and_mistyped_columns(spark):
+    import pytest
+    from scholarlake.sources.tables import SchemaMismatch, read_table
+    folder = tempfile.mkdtemp(prefix="schema-")
+    spark.createDataFrame([(1, "L", "U")], "lab_id long, lab_name string, university string") \
+        .write.parquet(f"{folder}/missing")
+    spark.createDataFrame([("1", "L", "U", "A", "S")],
+                          "lab_id string, lab_name string, university string, area string, "
+                          "active string").write.parquet(f"{folder}/mistyped")
+    with pytest.raises(SchemaMismatch, match="missing column area"):
+        read_table(spark, f"{folder}/missing", "lab")
+    with pytest.raises(SchemaMismatch, match="column lab_id is string"):
+        read_table(spark, f"{folder}/mistyped", "lab")
