@@ -94,3 +94,21 @@ def test_headcount_counts_each_pair_once_across_restarts(spark):
     assert _outcomes(got) == _outcomes(want)
     total = sum(r.enrolled_count for r in got.collect())
     assert total == D.event_enrolments(p).count()
+
+
+def test_change_stream_in_order_batches_build_on_committed_state(spark):
+    folder = data_dir("sf0.001")
+    tables = read_tables(spark, folder)
+    paths = _split(f"{folder}/change_request.parquet", 4, reverse=False)
+    source, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")
+    _feed(paths[:3], source)
+    S.stream_change_requests(spark, tables, source, work, files_per_batch=1).awaitTermination()
+    _feed(paths[3:], source)
+    shutil.copy(paths[1], os.path.join(source, "again-001.parquet"))  # redelivered requests
+    S.stream_change_requests(spark, tables, source, work, files_per_batch=1).awaitTermination()
+    want, changed = changes.apply_change_requests(tables, tables["change_request"])
+    assert _outcomes(S.current_outcomes(spark, work)) == _outcomes(want)
+    for name in ("researcher", "researcher_project", "researcher_event", "project"):
+        got = read_current(spark, f"{work}/outputs", name)
+        assert _outcomes(got.select(sorted(got.columns)).distinct()) == _outcomes(
+            changed[name].select(sorted(got.columns)).distinct()), name
