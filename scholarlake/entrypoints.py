@@ -191,6 +191,10 @@ def lab_equipment_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     return tracking.lab_equipment_utilisation(_portfolio(spark, folder))
 
 
+def researcher_event_hours_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.researcher_event_hours_by_year(_portfolio(spark, folder))
+
+
 # --- links, measures and checks ----------------------------------------
 
 def authorship_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 ``report_progress_by_project``  where each project stands by its reports
 ``funder_yearly_commitments``   what each active funder committed per start year
 ``lab_equipment_utilisation``   how much of each area's equipment is busy or down
+``researcher_event_hours_by_year``  attendance hours per researcher and year
 """
 
 from __future__ import annotations
@@ -78,3 +79,22 @@ def lab_equipment_utilisation(p: Portfolio) -> DataFrame:
         (F.col("in_use_count").cast("double") / F.col("equipment_count")).alias("in_use_share"),
         (F.col("maintenance_count").cast("double") / F.col("equipment_count"))
         .alias("maintenance_share"))
+
+
+def researcher_event_hours_by_year(p: Portfolio) -> DataFrame:
+    """Per researcher name and event year: enrolled events and attendance hours.
+
+    Enrolments are distinct pairs naming an existing researcher and event;
+    zero-hour events count as events. Namesakes merge. Counted per
+    researcher id and year first, then summed per name.
+    """
+    events = p.sci_event.select("event_id", F.year("event_date").alias("year"), "event_hours")
+    per_id = (p.researcher_event.select("researcher_id", "event_id").distinct()
+              .join(events, "event_id")
+              .groupBy("researcher_id", "year")
+              .agg(F.count("*").alias("n"), F.sum("event_hours").alias("h")))
+    return (per_id.join(p.researcher.select("researcher_id", "researcher_name"), "researcher_id")
+            .groupBy("researcher_name", "year")
+            .agg(F.sum("n").cast("long").alias("event_count"),
+                 F.sum("h").cast("long").alias("total_hours"))
+            .select("researcher_name", F.col("year").cast("int"), "event_count", "total_hours"))
