@@ -2,9 +2,10 @@
 
 A BPE tokenizer splits text into pre-tokens and merges each on its own, and
 no pre-token runs from a printed character into white space. A text therefore
-encodes as the concatenation of its chunks (white space plus the word after
-it), and chunks repeat. ``ChunkEncoder`` remembers what each chunk encodes to
-and asks the tokenizers library only about new ones.
+encodes as the concatenation of its pre-tokens, which repeat. ``ChunkEncoder``
+remembers what each one encodes to and asks the tokenizers library only about
+new ones. Where a text has characters whose class only the library knows, it
+is taken apart at white space instead, into chunks that are judged alone.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WORD_CHUNK = re.compile(f"[^{SPACE}]+")
 
 # Letters and numbers below U+0250, apart from U+0130, whose lower case has
-# two characters. Chunks with other characters go to the library whole.
+# two characters. Texts with other characters are split at white space.
 LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-įı-ɏ"
 NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
 UNUSUAL = re.compile("[İɐ-\U0010ffff]")
@@ -37,6 +38,7 @@ BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 def _python_pattern(pattern: str) -> re.Pattern:
     """A tokenizer's split pattern with its character classes spelled out."""
+    pattern = pattern.replace("'s|'t|'re|'ve|'m|'ll|'d", "'(?:[stmd]|re|ve|ll)")  # one test
     for name, inside in ((r"\p{L}", LETTERS), (r"\p{N}", NUMBERS), (r"\s", SPACE)):
         pattern = re.sub(r"\[([^\]]*)\]", lambda m: f"[{m[1].replace(name, inside)}]", pattern)
         pattern = pattern.replace(name, f"[{inside}]")
@@ -53,17 +55,22 @@ def _byte_alphabet() -> dict[int, str]:
 BYTE_CHARS = _byte_alphabet()
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    packed = array("I", ids)
+    return packed.tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
+
+
 class PreTokenizer:
-    """A tokenizer file together with how it cuts chunks into pre-tokens."""
+    """A tokenizer file together with how it cuts texts into pre-tokens."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
-        self.special = [t["content"] for t in config["added_tokens"]]
+        self._special = [t["content"] for t in config["added_tokens"]]
         normalizer = config["normalizer"]
         steps = [] if normalizer is None else normalizer.get("normalizers", [normalizer])
-        self.lower = any(s["type"] == "Lowercase" for s in steps)
+        self._lower = any(s["type"] == "Lowercase" for s in steps)
         splitter = config["pre_tokenizer"]
         if splitter["type"] == "Sequence":  # white space is dropped between words
             self.chunks = WORD_CHUNK.findall
@@ -73,14 +80,18 @@ class PreTokenizer:
             pattern = BYTE_LEVEL_PATTERN
         self._split = _python_pattern(pattern).findall
 
-    def pieces(self, chunk: str) -> list[str] | None:
-        """Pre-tokens in the vocabulary's alphabet; None if only the library can tell."""
-        if UNUSUAL.search(chunk) or any(s in chunk for s in self.special):
+    def pieces(self, text: str) -> list[str] | None:
+        """Pre-tokens of ``text``; None if it has characters only the library can judge."""
+        if not text.isascii() and UNUSUAL.search(text) or any(s in text for s in self._special):
             return None
-        found = self._split(chunk.lower() if self.lower else chunk)
-        if chunk.isascii() and chunk.isprintable():  # only spaces have a stand-in here
-            return [p.replace(" ", BYTE_CHARS[0x20]) for p in found]
-        return [p.encode().decode("latin-1").translate(BYTE_CHARS) for p in found]
+        return self._split(text.lower() if self._lower else text)
+
+    def merge(self, piece: str) -> list:
+        """Tokens of one pre-token."""
+        if piece.isascii() and piece.isprintable():  # only spaces have a stand-in here
+            return self.tokenizer.model.tokenize(piece.replace(" ", BYTE_CHARS[0x20]))
+        return self.tokenizer.model.tokenize(
+            piece.encode().decode("latin-1").translate(BYTE_CHARS))
 
 
 class Memo(dict):
@@ -89,7 +100,7 @@ class Memo(dict):
     A full memo becomes the older generation; keys asked for again move back.
     """
 
-    def __init__(self, compute: Callable, limit: int = 300_000):
+    def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
         self._compute, self._limit, self._older = compute, limit, {}
 
@@ -109,22 +120,20 @@ class ChunkEncoder:
 
     def __init__(self, path: str):
         self._pre = PreTokenizer(path)
-        self._pieces = Memo(self._encode_piece)
+        self._pieces = Memo(lambda piece: _as_bytes([t.id for t in self._pre.merge(piece)]))
         self._chunks = Memo(self._encode_chunk)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = array("I", [t.id for t in self._pre.tokenizer.model.tokenize(piece)])
-        return ids.tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
-
     def _encode_chunk(self, chunk: str) -> bytes:
         pieces = self._pre.pieces(chunk)
         if pieces is None:
-            ids = self._pre.tokenizer.encode(chunk, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes()
+            return _as_bytes(self._pre.tokenizer.encode(chunk, add_special_tokens=False).ids)
         return b"".join(map(self._pieces.__getitem__, pieces))
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self._chunks.__getitem__, self._pre.chunks(text)))
+        pieces = self._pre.pieces(text)
+        if pieces is None:
+            return b"".join(map(self._chunks.__getitem__, self._pre.chunks(text)))
+        return b"".join(map(self._pieces.__getitem__, pieces))
 
 
 @functools.cache

@@ -13,17 +13,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.llm.bpe import Memo, PreTokenizer
+from scholarlake.llm.bpe import BYTE_CHARS, Memo, PreTokenizer
 
 
 def whole_tokens(tokenizer_path: str) -> frozenset[str]:
-    """Pre-tokens, in the vocabulary's alphabet, that encode alone as one token."""
-    tokenizer = PreTokenizer(tokenizer_path).tokenizer
-    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-    strings = (s.removesuffix(suffix) for s in tokenizer.get_vocab() if s.endswith(suffix))
-    return frozenset(s for s in strings
-                     if s and s not in special and len(tokenizer.model.tokenize(s)) == 1)
+    """Pre-tokens that encode alone as one token."""
+    pre = PreTokenizer(tokenizer_path)
+    suffix = pre.tokenizer.model.end_of_word_suffix or ""
+    special = {t.content for t in pre.tokenizer.get_added_tokens_decoder().values()}
+    byte_of = {c: b for b, c in BYTE_CHARS.items()}
+    found = set()
+    for string in pre.tokenizer.get_vocab().keys() - special:
+        body = string.removesuffix(suffix)
+        text = bytes(map(byte_of.__getitem__, body)).decode("utf-8", "ignore")
+        if string.endswith(suffix) and text and len(pre.merge(text)) == 1:
+            found.add(text)
+    return frozenset(found)
 
 
 class TokenCounter:
@@ -31,17 +36,20 @@ class TokenCounter:
 
     def __init__(self, tokenizer_path: str, whole: frozenset[str]):
         self._pre, self._whole = PreTokenizer(tokenizer_path), whole
-        self._merged = Memo(lambda piece: len(self._pre.tokenizer.model.tokenize(piece)))
+        self._pieces = Memo(lambda p: 1 if p in whole else len(self._pre.merge(p)))
         self._chunks = Memo(self._count_chunk)
 
     def _count_chunk(self, chunk: str) -> int:
         pieces = self._pre.pieces(chunk)
         if pieces is None:
             return len(self._pre.tokenizer.encode(chunk, add_special_tokens=False).ids)
-        return sum(1 if p in self._whole else self._merged[p] for p in pieces)
+        return sum(map(self._pieces.__getitem__, pieces))
 
     def count(self, text: str) -> int:
-        return sum(map(self._chunks.__getitem__, self._pre.chunks(text)))
+        pieces = self._pre.pieces(text)
+        if pieces is None:
+            return sum(map(self._chunks.__getitem__, self._pre.chunks(text)))
+        return sum(map(self._pieces.__getitem__, pieces))
 
 
 @functools.cache
