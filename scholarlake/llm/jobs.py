@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarlake.llm import packing, token_counts, token_files, warc
+from scholarlake.llm import chat, packing, token_counts, token_files, warc
 from scholarlake.session import new_run_dir
 
 
@@ -22,6 +23,21 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and describe what the windows hold.
+
+    Digests of all turns and of the text under the loss, both read back from
+    the formatted windows, show that nothing was lost, repeated or altered.
+    """
+    read = chat.read_windows(chat.format_conversations(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learnt = F.array_join("learnt", "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(turns, 256).alias("turns_sha256"),
+                       F.char_length(learnt).cast("long").alias("loss_chars"),
+                       F.sha2(learnt, 256).alias("loss_sha256"), "formatted_chars")
+
+
 def write_token_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token-id files, then read every document back from them."""
     parts = token_files.write_token_files(
