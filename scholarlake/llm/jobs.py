@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.llm import chat, packing, token_counts, token_files, warc
+from scholarlake.llm import chat, packing, secrets, token_counts, token_files, warc
 from scholarlake.session import new_run_dir
 
 
@@ -65,3 +65,18 @@ def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"),
                                   _tokenizer("word_bpe_49k.json"), new_run_dir(spark, "packing"))
+
+
+def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret span of every document, with counts and a digest of the known patterns."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+
+    def of_kind(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+                        F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"))
