@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.llm import chat, packing, secrets, token_counts, token_files, warc
+from scholarlake.llm import chat, packing, quality_rules, secrets, token_counts, token_files, warc
 from scholarlake.session import new_run_dir
 
 
@@ -80,3 +80,9 @@ def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
                         F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and likeness to trusted text of every document; labelled good ones are trusted."""
+    trusted = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return quality_rules.apply_quality_rules(_table(spark, folder, "documents"), trusted)
