@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.llm import chat, packing, quality_rules, secrets, token_counts, token_files, warc
+from scholarlake.llm import chat, near_duplicates, packing, quality_rules, secrets, token_counts, token_files, warc
 from scholarlake.session import new_run_dir
 
 
@@ -86,3 +86,9 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Form and likeness to trusted text of every document; labelled good ones are trusted."""
     trusted = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
     return quality_rules.apply_quality_rules(_table(spark, folder, "documents"), trusted)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document under near-duplicate links, and which one stays."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"),
+                                           new_run_dir(spark, "near_duplicates"))
