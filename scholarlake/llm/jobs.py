@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.llm import chat, near_duplicates, packing, quality_rules, secrets, token_counts, token_files, warc
+from scholarlake.llm import (
+    chat,
+    decontamination,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    token_counts,
+    token_files,
+    warc,
+)
 from scholarlake.session import new_run_dir
 
 
@@ -92,3 +103,15 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Component of every document under near-duplicate links, and which one stays."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"),
                                            new_run_dir(spark, "near_duplicates"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, and which items."""
+    return decontamination.find_contamination(_table(spark, folder, "documents"),
+                                              _table(spark, folder, "benchmark"))
+
+
+def classify_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is abusive or junk, and whether it stays."""
+    return quality_classifier.classify_quality(_table(spark, folder, "documents"),
+                                               _table(spark, folder, "labels"))

@@ -24,10 +24,17 @@ def _count_chars(text: Column, chars: str) -> Column:
 
 
 def _words(documents: DataFrame) -> DataFrame:
-    """doc_id, text, words and their 64-bit hashes; a null text has no words."""
-    return (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    """``documents`` with words, their hashes and those of word pairs; a null text has no words."""
+    return (documents.withColumn("text", F.coalesce("text", F.lit("")))
             .withColumn("words", F.array_remove(F.split("text", WHITE_SPACE + "+"), ""))
-            .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))))
+            .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+            .withColumn("pairs", _joined("hashes", 1)))
+
+
+def _joined(hashes: str, step: int) -> Column:
+    """Each entry hashed with the one ``step`` places on; the last ``step`` entries go."""
+    both = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
+    return F.slice(both, 1, F.greatest(F.size(hashes) - step, F.lit(0)))
 
 
 def _with_repeated_words(measured: DataFrame) -> DataFrame:
@@ -53,27 +60,24 @@ def _with_repeated_words(measured: DataFrame) -> DataFrame:
 
 
 def measure_form(documents: DataFrame) -> DataFrame:
-    """Per document: word, symbol, repeated-line and repeated-word counts, and word hashes."""
+    """Per document: word, symbol, repeated-line and repeated-word counts, and hashes."""
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    windows = F.when(F.size("hashes") >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size("hashes") - WINDOW),
-        lambda i: F.xxhash64(*(F.get("hashes", i + k) for k in range(WINDOW)))))
-    measured = _words(documents).select(
-        "doc_id", "hashes", F.size("words").cast("long").alias("n_words"),
+    words = _words(documents.select("doc_id", "text"))
+    # Eight words are four pairs: hash pairs to fours, and fours to eights.
+    measured = words.withColumn("fours", _joined("pairs", 2)).select(
+        "doc_id", "hashes", "pairs", F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _count_chars(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
-        lines.alias("lines"), F.coalesce(windows, F.array().cast("array<bigint>")).alias("windows"))
+        lines.alias("lines"), _joined("fours", WINDOW // 2).alias("windows"))
     return _with_repeated_words(measured).select(
-        "doc_id", "hashes", "n_words", "word_chars", "n_symbols",
+        "doc_id", "hashes", "pairs", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words")
 
 
-def _buckets(hashes: Column, n_buckets: int) -> Column:
-    """Buckets of all words and all pairs of neighbours."""
-    pairs = F.transform(hashes, lambda h, i: F.pmod(F.xxhash64(h, F.get(hashes, i + 1)), F.lit(n_buckets)))
-    singles = F.transform(hashes, lambda h: F.pmod(h, F.lit(n_buckets)))
-    return F.concat(singles, F.slice(pairs, 1, F.greatest(F.size(hashes) - 1, F.lit(0))))
+def _buckets(n_buckets: int) -> Column:
+    """Buckets of all words and word pairs; ``n_buckets`` is a power of two."""
+    return F.transform(F.concat("hashes", "pairs"), lambda h: h.bitwiseAND(n_buckets - 1).cast("int"))
 
 
 def likelihood_ratios(documents: DataFrame, trusted_ids: DataFrame, n_buckets: int = 1 << 16) -> DataFrame:
@@ -82,14 +86,10 @@ def likelihood_ratios(documents: DataFrame, trusted_ids: DataFrame, n_buckets: i
     Counts cover every document. ``trusted_ids`` (doc_id) names the trusted
     ones; ids that are null or unknown count for nothing.
     """
-    trusted = trusted_ids.select("doc_id").where("doc_id IS NOT NULL")
-    texts = documents.select("doc_id", "text")
-
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        grams = _words(rows).select(F.explode(_buckets(F.col("hashes"), n_buckets)).alias("bucket"))
-        return grams.groupBy("bucket").agg(F.count("*").alias(name))
-
-    counts = counted(texts, "raw").join(counted(texts.join(trusted, "doc_id", "semi"), "target"), "bucket", "left")
+    trusted = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(1))
+    marked = documents.select("doc_id", "text").join(trusted, "doc_id", "left").select("text", "trusted")
+    grams = _words(marked).select("trusted", F.explode(_buckets(n_buckets)).alias("bucket"))
+    counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     every = documents.sparkSession.range(n_buckets).withColumnRenamed("id", "bucket")
     filled = every.join(counts, "bucket", "left").fillna(0)
     listed = filled.agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("c"),
@@ -112,8 +112,8 @@ def apply_quality_rules(documents: DataFrame, trusted_ids: DataFrame, min_words:
     """
     ratios = likelihood_ratios(documents, trusted_ids, n_buckets).scalar()
     judged = measure_form(documents).withColumn("ratios", ratios)
-    total = F.aggregate(_buckets(F.col("hashes"), n_buckets), F.lit(0.0),
-                        lambda s, b: s + F.get("ratios", b.cast("int")))
+    total = F.aggregate(_buckets(n_buckets), F.lit(0.0),
+                        lambda s, b: s + F.get("ratios", b))
     n_grams = F.greatest(2 * F.col("n_words") - 1, F.lit(1))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (judged.withColumn("score", total / n_grams).withColumn("base_failed", failed)

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WIDTH = 5  # words in a shingle
 BLOCK = 1 << 22  # bytes of text handled at once
@@ -69,7 +70,7 @@ def word_hashes(texts: pa.Array, prefix: int | None = None) -> tuple[np.ndarray,
 
 def blocks(texts: pa.Array) -> Iterator[pa.Array]:
     """Slices of whole texts with about BLOCK bytes each, to bound memory."""
-    sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
@@ -78,6 +79,12 @@ def blocks(texts: pa.Array) -> Iterator[pa.Array]:
         start = end
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted without repeats; for short arrays faster than numpy's own."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text.
 
@@ -92,7 +99,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         runs = mix(runs)
         for start, end in zip(bounds[:-1], bounds[1:]):
             if end - start >= WIDTH:
-                yield np.unique(runs[start:end - WIDTH + 1])
+                yield distinct(runs[start:end - WIDTH + 1])
             elif end > start:
                 own = (words[start:end] * _PLACE[:end - start]).sum(dtype="u8", keepdims=True)
                 yield mix(own + _PLACE[WIDTH:] * np.array([end - start], "u8"))
