@@ -1,7 +1,7 @@
 """Quality classifier that learns from overlapping heuristics instead of labels.
 
 Several cheap labellers vote on every document: some look for abusive
-language, others for junk. How far to trust each is estimated by expectation
+language, others for markup debris or repetition. How far to trust each is estimated by expectation
 maximisation on how often which votes occur together. The resulting
 posterior probabilities are soft labels for a linear scorer over hashed words
 and word beginnings, which judges every document.
@@ -12,8 +12,8 @@ look for.
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +27,10 @@ BEGINNINGS = (None, 7, 5)  # whole words, and their first bytes
 PER_KIND = 1 << 17  # features for each of these
 N_FEATURES = PER_KIND * len(BEGINNINGS)
 ABUSE = ("words", "long-beginnings", "short-beginnings", "several")  # found to be abusive
-JUNK = ("symbols", "odd-endings", "few-words", "one-word", "shouting", "repeated-lines")
-LABELLERS = ABUSE + JUNK  # each sets one bit of a vote
+MARKUP = ("symbols", "odd-endings", "shouting")
+REPETITION = ("few-words", "few-pairs", "repeated-lines")
+FAULTS = (ABUSE, MARKUP, REPETITION)  # labellers of one fault overlap
+LABELLERS = ABUSE + MARKUP + REPETITION  # each sets one bit of a vote
 
 ODD_ENDING = re.compile(r"[^\w\s](?!\S)")  # words that end in a mark, or are one
 
@@ -89,12 +91,12 @@ def votes(text: str, found: np.ndarray, abusive: np.ndarray) -> int:
     words, lines = text.split(), [x for x in text.split("\n") if x.strip()]
     n = len(words)
     bits += [sum(map(text.count, "#*$%&|<>!")) > 0.2 * n, len(ODD_ENDING.findall(text)) > 0.5 * n > 5,
-             len(times := Counter(words)) < 0.3 * n > 6, max(times.values(), default=0) > 0.15 * n > 3,
-             text.upper() == text and n >= 5, len(set(lines)) < 0.7 * len(lines)]
+             text.upper() == text and n >= 5,
+             len(set(words)) < 0.3 * n > 6, len(set(zip(words, words[1:]))) < 0.5 * n > 10, len(set(lines)) < 0.7 * len(lines)]
     return sum(1 << k for k, bit in enumerate(bits) if bit)
 
 
-def posteriors(counts: dict[int, int], labellers: range, rounds: int = 100) -> dict[int, float]:
+def posteriors(counts: dict[int, int], labellers: list[int], rounds: int = 100) -> dict[int, float]:
     """Probability of a fault for each vote, by expectation maximisation.
 
     Each labeller has a chance to fire on faulty documents and another on
@@ -168,12 +170,11 @@ def classify_quality(documents: DataFrame, labels: DataFrame, n_documents: int =
               _map_texts(documents, [], "vote", "int", votes_only).groupBy("vote").count().collect()}
     scorer = Scorer()
     if counts:
-        abuse = posteriors(counts, range(len(ABUSE)))
-        junk = posteriors(counts, range(len(ABUSE), len(LABELLERS)))
+        beliefs = [posteriors(counts, [LABELLERS.index(name) for name in fault]) for fault in FAULTS]
         sample = _map_texts(_sample(documents, n_documents), [], "features", "binary", lambda texts: pa.array(
             [np.append(f, np.int32(v)).tobytes() for f, v in voted(texts)], pa.binary())).collect()
         rows = [(x[:-1], int(x[-1])) for x in (np.frombuffer(r["features"], "i4") for r in sample)]
-        scorer.fit([(f, v, 1 - (1 - abuse.get(v, 0)) * (1 - junk.get(v, 0))) for f, v in rows])
+        scorer.fit([(f, v, 1 - math.prod(1 - belief[v] for belief in beliefs)) for f, v in rows])
     model = documents.sparkSession.sparkContext.broadcast(scorer)  # of fixed size
 
     def judge(texts: pa.Array) -> pa.Array:
