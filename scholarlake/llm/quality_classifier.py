@@ -73,15 +73,21 @@ def abusive_features(documents: DataFrame, labels: DataFrame, n_documents: int =
     marked = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = _sample(documents.where("text IS NOT NULL").join(marked, "doc_id")
                        .select("doc_id", "text", "toxic"), n_documents)
-    rows = _map_texts(labelled, ["toxic"], "features", "binary", lambda texts: pa.array(
-        [f.tobytes() for f in features(texts)], pa.binary())).collect()
-    counts = np.zeros((2, N_FEATURES))
-    totals = np.zeros(2)
-    for row in rows:
-        counts[int(row["toxic"] > 0), np.frombuffer(row["features"], "i4")] += 1
-        totals[int(row["toxic"] > 0)] += 1
-    shares = (counts[1] / max(totals[1], 1), (counts[0] + 0.5) / (totals[0] + 1))
-    return (counts[1] >= 3) & (shares[0] >= min_share) & (shares[0] >= min_ratio * shares[1])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, totals = np.zeros((2, N_FEATURES)), np.zeros(2)
+        for batch in batches:
+            for toxic, found in zip(batch.column("toxic").to_pylist(), features(batch.column("text"))):
+                counts[int(toxic > 0), found] += 1
+                totals[int(toxic > 0)] += 1
+        shares = (counts[1] / max(totals[1], 1), (counts[0] + 0.5) / (totals[0] + 1))
+        marked = (counts[1] >= 3) & (shares[0] >= min_share) & (shares[0] >= min_ratio * shares[1])
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(marked))], ["feature"])
+
+    found = labelled.coalesce(1).mapInArrow(count, "feature long").collect()  # the sample is bounded
+    marks = np.zeros(N_FEATURES, bool)
+    marks[[row["feature"] for row in found]] = True
+    return marks
 
 
 def votes(text: str, found: np.ndarray, abusive: np.ndarray) -> int:
@@ -171,10 +177,18 @@ def classify_quality(documents: DataFrame, labels: DataFrame, n_documents: int =
     scorer = Scorer()
     if counts:
         beliefs = [posteriors(counts, [LABELLERS.index(name) for name in fault]) for fault in FAULTS]
-        sample = _map_texts(_sample(documents, n_documents), [], "features", "binary", lambda texts: pa.array(
-            [np.append(f, np.int32(v)).tobytes() for f, v in voted(texts)], pa.binary())).collect()
-        rows = [(x[:-1], int(x[-1])) for x in (np.frombuffer(r["features"], "i4") for r in sample)]
-        scorer.fit([(f, v, 1 - math.prod(1 - belief[v] for belief in beliefs)) for f, v in rows])
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = [(f, v, 1 - math.prod(1 - belief[v] for belief in beliefs))
+                    for batch in batches for f, v in voted(batch.column("text"))]
+            fitted = Scorer().fit(rows)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary())
+                                              for x in (fitted.weights, fitted.bits)], ["weights", "bits"])
+
+        # The sample is bounded, so one task fits the scorer and sends only its weights.
+        fitted = _sample(documents, n_documents).select("text").coalesce(1).mapInArrow(
+            fit, "weights binary, bits binary").first()
+        scorer.weights, scorer.bits = (np.frombuffer(x, "f4") for x in fitted)
     model = documents.sparkSession.sparkContext.broadcast(scorer)  # of fixed size
 
     def judge(texts: pa.Array) -> pa.Array:
