@@ -83,12 +83,14 @@ class RandomnessModel:
 
 def train(documents: DataFrame) -> RandomnessModel:
     words = ordinary_words(documents)
-    # Ordinary identifiers and paths also join words.
-    joined = [mark.join(words[i:i + 3]) for mark in "-_/" for i in range(0, len(words) - 2, 9)]
+    # Ordinary identifiers and paths also join words, by a mark or by capitals.
+    triples = [words[i:i + 3] for i in range(0, len(words) - 2, 9)]
+    joined = [mark.join(t) for mark in "-_/" for t in triples]
+    joined += ["".join(map(str.capitalize, t)) for t in triples]
     return RandomnessModel(random_strings(), words + joined)
 
 
-def secret_spans(text: Column, model: RandomnessModel, threshold: float = 1.0) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, threshold: float = 0.8) -> Column:
     """Column: every secret in ``text`` by start, then kind; a null text has none.
 
     Positions count code points; ``end`` is exclusive. Spans of kind random

@@ -123,6 +123,8 @@ def parse_record(data: bytes) -> Record:
     lines = head.decode("utf-8", "replace").split("\r\n")
     if not re.fullmatch(r"WARC/\d+\.\d+", lines[0]) or not found:
         raise ValueError("no version line")
+    if re.search(r"[\x00-\x08\x0b-\x1f]", "".join(lines)):
+        raise ValueError("damaged header")
     headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
     length = headers.get("content-length", "")
     if not length.isdecimal() or rest[int(length):] != END:
