@@ -11,6 +11,7 @@ are printed. ``python -m scholarlake --list`` prints the job names.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -30,14 +31,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list job names")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="run date of dated jobs")
+    parser.add_argument("--root", help="folder that keeps a job's versions or progress")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
         return 0
     if args.job not in job_names() or not args.folder:
         parser.error("give a job name from --list and a folder of tables")
+    job = getattr(entrypoints, args.job)
+    options = {k: v for k, v in (("as_of", args.as_of), ("root", args.root)) if v is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = build_session()
-    result = getattr(entrypoints, args.job)(spark, args.folder)
+    result = job(spark, args.folder, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

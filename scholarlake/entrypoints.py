@@ -6,9 +6,10 @@ jobs that write (loads, change requests, refreshes, extracts, streams)
 write under a fresh run folder inside the session's checkpoint directory
 and return what they read back.
 
-Dated views here evaluate as of ``RUN_DATE`` so that repeated runs over the
-same tables give the same rows; schedulers call the underlying functions
-with the real run date.
+Dated jobs take the run date as ``as_of``; the default ``RUN_DATE`` gives the
+same rows on every call. Refreshes, the nightly run and the streams take the
+folder they keep their state in as ``root``, so that a scheduled call replaces
+earlier results or resumes a stopped run; without it each call starts afresh.
 """
 
 from __future__ import annotations
@@ -159,16 +160,16 @@ def equipment_status(spark: SparkSession, folder: str) -> DataFrame:
     return D.equipment_status(_portfolio(spark, folder))
 
 
-def projects_due(spark: SparkSession, folder: str) -> DataFrame:
-    return D.projects_due(_portfolio(spark, folder), RUN_DATE)
+def projects_due(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    return D.projects_due(_portfolio(spark, folder), as_of)
 
 
-def recent_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return D.recent_reports(_portfolio(spark, folder), RUN_DATE)
+def recent_reports(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    return D.recent_reports(_portfolio(spark, folder), as_of)
 
 
-def expiring_scholarships(spark: SparkSession, folder: str) -> DataFrame:
-    return D.expiring_scholarships(_portfolio(spark, folder), RUN_DATE)
+def expiring_scholarships(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    return D.expiring_scholarships(_portfolio(spark, folder), as_of)
 
 
 def publication_collaboration(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,14 +283,16 @@ def dashboard_row_diff(spark: SparkSession, folder: str) -> DataFrame:
     return runs.dashboard_row_diff(T.read_tables(spark, folder))
 
 
-def refresh_operational_dashboards(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_dir(spark, "refresh_operational_dashboards")
-    return S.refresh_operational_dashboards(_portfolio(spark, folder), root, RUN_DATE)
+def refresh_operational_dashboards(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE,
+                                   root: str | None = None) -> DataFrame:
+    root = root or new_run_dir(spark, "refresh_operational_dashboards")
+    return S.refresh_operational_dashboards(_portfolio(spark, folder), root, as_of)
 
 
-def refresh_strategic_dashboards(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_dir(spark, "refresh_strategic_dashboards")
-    return S.refresh_strategic_dashboards(_portfolio(spark, folder), root)
+def refresh_strategic_dashboards(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE,
+                                 root: str | None = None) -> DataFrame:
+    root = root or new_run_dir(spark, "refresh_strategic_dashboards")
+    return S.refresh_strategic_dashboards(_portfolio(spark, folder), root, as_of)
 
 
 def write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,9 +304,10 @@ def write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
     return K.write_clustered_tables(clean, f"{run}/clustered")
 
 
-def nightly_portfolio_run(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_run_dir(spark, "nightly_portfolio_run")
-    return runs.nightly_portfolio_run(T.read_tables(spark, folder), root, RUN_DATE)
+def nightly_portfolio_run(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE,
+                          root: str | None = None) -> DataFrame:
+    root = root or new_run_dir(spark, "nightly_portfolio_run")
+    return runs.nightly_portfolio_run(T.read_tables(spark, folder), root, as_of)
 
 
 def _extract(spark: SparkSession, folder: str, audience: str) -> DataFrame:
@@ -327,24 +331,24 @@ def publish_auditor_extract(spark: SparkSession, folder: str) -> DataFrame:
 # Each drains the table as a stream (available-now trigger) and returns the
 # final published result.
 
-def stream_enrolment_requests(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_dir(spark, "stream_enrolment_requests")
+def stream_enrolment_requests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    work = root or new_run_dir(spark, "stream_enrolment_requests")
     query = SR.stream_enrolment_requests(spark, T.read_tables(spark, folder),
                                          T.stream_path(folder, "change_request"), work)
     query.awaitTermination()
     return SR.current_outcomes(spark, work)
 
 
-def stream_change_requests(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_dir(spark, "stream_change_requests")
+def stream_change_requests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    work = root or new_run_dir(spark, "stream_change_requests")
     query = SR.stream_change_requests(spark, T.read_tables(spark, folder),
                                       T.stream_path(folder, "change_request"), work)
     query.awaitTermination()
     return SR.current_outcomes(spark, work)
 
 
-def stream_event_headcount(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_dir(spark, "stream_event_headcount")
+def stream_event_headcount(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    work = root or new_run_dir(spark, "stream_event_headcount")
     query = SH.stream_event_headcount(spark, _raw(spark, folder, "researcher"),
                                       _raw(spark, folder, "sci_event"),
                                       T.stream_path(folder, "researcher_event"), work)

@@ -83,22 +83,6 @@ def rank_desc(df: DataFrame, metric: str, name: str = "rank") -> DataFrame:
     return df.join(F.broadcast(ranks), metric, "inner")
 
 
-# Row limit under which a checked side is broadcast (narrow rows: tens of MB).
-BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The side is checkpointed first (so counting it does not compute it
-    twice) and counted; above the limit it is returned unmarked and the
-    join shuffles both sides, with adaptive execution splitting skew.
-    """
-    checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint()
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 def top_per_group(df: DataFrame, group: str, metric: str, label: str) -> DataFrame:
     """One row per ``group``: the ``label`` with the largest ``metric``.
 

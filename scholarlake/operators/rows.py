@@ -165,7 +165,9 @@ def load_rows(existing: dict[str, DataFrame], table: str, rows: DataFrame,
     rules.append(("duplicate_key", F.col("_taken").isNotNull() | (F.col("_copies") > 1)))
     if table == "researcher":
         held = existing["researcher"].select("email").distinct().withColumn("_held", F.lit(True))
-        first = batch.groupBy("email").agg(F.min(order_col).alias("_first"))
+        # Only rows that pass the rules so far claim their e-mail address.
+        first = (batch.where(first_failing(rules).isNull()).groupBy("email")
+                 .agg(F.min(order_col).alias("_first")))
         batch = batch.join(held, "email", "left").join(first, "email", "left")
         rules.append(("duplicate_email", F.col("_held").isNotNull() |
                       (F.col(order_col) > F.col("_first"))))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from scholarlake.functions.measures import (
     authored,
-    broadcast_if_small,
     mean_of,
     rank_desc,
     within_months,
@@ -67,14 +66,10 @@ def funder_investment_vs_output(p: Portfolio) -> DataFrame:
                 .groupBy("funder_name")
                 .agg(F.sum(F.col("budget") * F.coalesce("w", F.lit(1)).cast("decimal(20,0)"))
                      .cast("decimal(25,2)").alias("total_invested")))
-    # Distinct papers per funder name: a project's papers are deduplicated
-    # first (co-authoring members), then expanded to the (distinct) funder
-    # names funding the project.
-    project_papers = (members.join(auth, "researcher_id")
-                      .select("project_id", "publication_id").distinct())
-    name_projects = links.select("funder_name", "project_id").distinct()
-    papers = (name_projects.join(project_papers, "project_id")
-              .groupBy("funder_name")
+    # Distinct papers per funder name, by way of the distinct researchers it
+    # pays: far fewer rows than the papers of every project.
+    paid = links.join(members, "project_id").select("funder_name", "researcher_id").distinct()
+    papers = (paid.join(auth, "researcher_id").groupBy("funder_name")
               .agg(F.count_distinct("publication_id").alias("publication_count")))
     return (invested.join(papers, "funder_name", "left")
             .select("funder_name", "total_invested",
@@ -225,5 +220,5 @@ def peer_performance(p: Portfolio) -> DataFrame:
                   (F.col("area") == F.col("peer_area")))
     # Few (degree, area) groups: a hash join on them would run in as many
     # tasks as groups, so the checked-small peer table is broadcast instead.
-    return rows.join(broadcast_if_small(peers), same_group).select(
+    return rows.join(peers, same_group).select(
         "researcher_name", "degree", "area", "avg_score", "peer_avg_score")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.operators import privacy
 from scholarlake.plans import dashboards as D
-from scholarlake.sources.store import publish_many
+from scholarlake.sources.store import finish_run, open_run, publish_many
 from scholarlake.sources.tables import Portfolio, researcher_lab_pairs
 
 STRATEGIC: dict[str, Callable[[Portfolio], DataFrame]] = {
@@ -58,30 +58,29 @@ def publish_all(p: Portfolio, views: dict[str, Callable[[Portfolio], DataFrame]]
                         skip_complete)
 
 
-def refresh_operational_dashboards(p: Portfolio, root: str, as_of: dt.date,
-                                   run_id: str = "0") -> DataFrame:
-    """Recompute and replace the six operational views with one run date.
-
-    The version is named by the run date and ``run_id``, so a restart with
-    the same ``as_of`` finishes the views a stopped run had not stored; pass
-    a new ``run_id`` to republish the same date after the tables changed.
-    """
+def _refresh(p: Portfolio, views: dict[str, Callable[[Portfolio], DataFrame]], root: str,
+             job: str, as_of: dt.date) -> DataFrame:
+    """Store ``views`` as a new version, or finish the one a stopped run began."""
     spark = p.researcher.sparkSession
-    stored = publish_all(p, operational(as_of), root, f"{as_of:%Y%m%d}-{run_id}")
+    version = open_run(spark, root, job, f"{as_of:%Y%m%d}")
+    stored = publish_all(p, views, root, version)
+    finish_run(spark, root, job, version)
     return _counts(spark, stored, "view_name")
 
 
-def refresh_strategic_dashboards(p: Portfolio, root: str, run_id: str | None = None
-                                 ) -> DataFrame:
-    """Recompute and replace the four strategic views.
+def refresh_operational_dashboards(p: Portfolio, root: str, as_of: dt.date) -> DataFrame:
+    """Recompute and replace the six operational views with one run date.
 
-    The version is ``run_id`` (default: today's date as YYYYMMDD); a restart
-    of a stopped run with the same ``run_id`` finishes the remaining views,
-    and a later run publishes a newer version.
+    Every call replaces the stored views, also on the same date; only after
+    a run that stopped half-way does a call finish that run's version.
     """
-    spark = p.researcher.sparkSession
-    stored = publish_all(p, STRATEGIC, root, run_id or f"{dt.date.today():%Y%m%d}")
-    return _counts(spark, stored, "view_name")
+    return _refresh(p, operational(as_of), root, "operational", as_of)
+
+
+def refresh_strategic_dashboards(p: Portfolio, root: str, as_of: dt.date | None = None
+                                 ) -> DataFrame:
+    """Recompute and replace the four strategic views; ``as_of`` (today) names the version."""
+    return _refresh(p, STRATEGIC, root, "strategic", as_of or dt.date.today())
 
 
 def manager_datasets(p: Portfolio) -> dict[str, DataFrame]:
@@ -134,7 +133,7 @@ def publish_extract(p: Portfolio, audience: str, location: str) -> DataFrame:
 
 
 def refresh_dashboards(p: Portfolio, root: str, as_of: dt.date,
-                       views: list[str] | None = None, run_id: str = "0") -> DataFrame:
+                       views: list[str] | None = None) -> DataFrame:
     """Recompute and replace any list of stored views with one run date.
 
     ``views`` defaults to the six operational ones; any name of the
@@ -144,8 +143,7 @@ def refresh_dashboards(p: Portfolio, root: str, as_of: dt.date,
                  "active_project_headcount": D.active_project_headcount,
                  "event_enrolments": D.event_enrolments}
     chosen = {name: available[name] for name in (views or list(operational(as_of)))}
-    stored = publish_all(p, chosen, root, f"{as_of:%Y%m%d}-{run_id}")
-    return _counts(p.researcher.sparkSession, stored, "view_name")
+    return _refresh(p, chosen, root, "-".join(sorted(chosen)), as_of)
 
 
 def register_views(p: Portfolio, as_of: dt.date | None = None) -> list[str]:

@@ -11,6 +11,7 @@ replaces it with identical content.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,34 @@ def publish_many(frames: dict[str, DataFrame], root: str, version: str,
         return {name: f.result() for name, f in futures.items()}
 
 
+def _age(version: str) -> tuple[list[int], str]:
+    """Sorts versions by the numbers in them, so run 10 follows run 9."""
+    return [int(n) for n in re.findall(r"\d+", version)], version
+
+
+def _finished(root: str, job: str, version: str) -> str:
+    return f"{root.rstrip('/')}/_finished/{job}/{version}"
+
+
+def open_run(spark: SparkSession, root: str, job: str, day: str) -> str:
+    """The version that a run of ``job`` for ``day`` writes.
+
+    It is the first one not marked finished: a run that stopped is resumed,
+    and after a finished one a new version begins.
+    """
+    n = 0
+    fs, _ = _fs(spark, root)
+    while fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_finished(root, job, f"{day}-{n}"))):
+        n += 1
+    return f"{day}-{n}"
+
+
+def finish_run(spark: SparkSession, root: str, job: str, version: str) -> None:
+    """Mark a version finished once all its datasets are stored."""
+    fs, path = _fs(spark, _finished(root, job, version))
+    fs.create(path, True).close()
+
+
 def complete_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Fully written versions of dataset ``name``, oldest first."""
     fs, base = _fs(spark, f"{root.rstrip('/')}/{name}")
@@ -98,7 +127,7 @@ def complete_versions(spark: SparkSession, root: str, name: str) -> list[str]:
         child = status.getPath().getName()
         if child.startswith("version=") and is_complete(spark, f"{root.rstrip('/')}/{name}/{child}"):
             found.append(child[len("version="):])
-    return sorted(found)
+    return sorted(found, key=_age)
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:

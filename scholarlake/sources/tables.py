@@ -14,7 +14,9 @@ prunes to the columns a query needs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,33 +38,62 @@ def _compatible(found: T.DataType, declared: T.DataType) -> bool:
     return found == declared
 
 
-# Footer checks already passed in this process, keyed by (application, path):
-# whether the stored types equal the declared ones exactly.
-_CHECKED: dict[tuple[str, str], bool] = {}
+# Footer checks already passed in this process, keyed by the table's files as
+# they stood: whether the stored types equal the declared ones exactly.
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _files(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and modification time of every data file of a table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], fs.listFiles(folder, True)
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def _problems(df: DataFrame, declared: T.StructType, partitions: set[str] = frozenset()) -> list[str]:
+    """Declared columns that ``df`` lacks or holds with another type."""
+    found = {f.name: f.dataType for f in df.schema.fields}
+    problems = []
+    for field in declared.fields:
+        if field.name in partitions:
+            continue
+        if field.name not in found:
+            problems.append(f"missing column {field.name}")
+        elif not _compatible(found[field.name], field.dataType):
+            problems.append(f"column {field.name} is {found[field.name].simpleString()}, "
+                            f"declared {field.dataType.simpleString()}")
+    return problems
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan ``path`` as table ``name`` with its declared column set and types.
 
-    The Parquet footer's schema is compared with the declaration before any
-    data is read (once per path and application); extra columns are
-    dropped, and a missing or mistyped column raises ``SchemaMismatch``.
-    Later scans use the declared schema directly, skipping inference.
+    The Parquet schema of every file is compared with the declaration before
+    any data is read; extra columns are dropped, and a missing or mistyped
+    column raises ``SchemaMismatch``. Files that haven't changed since they
+    passed aren't opened again.
     """
     declared = SCHEMAS[name]
-    key = (spark.sparkContext.applicationId, path)
+    files = _files(spark, path)
+    key = (name, files)
     exact = _CHECKED.get(key)
     if exact is None:
-        found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-        problems = []
-        for field in declared.fields:
-            if field.name not in found:
-                problems.append(f"missing column {field.name}")
-            elif not _compatible(found[field.name], field.dataType):
-                problems.append(f"column {field.name} is {found[field.name].simpleString()}, "
-                                f"declared {field.dataType.simpleString()}")
+        whole = spark.read.parquet(path)
+        problems = _problems(whole, declared)
+        if len(files) > 1:
+            partitions = set(re.findall(r"/(\w+)=[^/]*(?=/)", " ".join(f for f, _, _ in files)))
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                for (file, _, _), wrong in zip(files, pool.map(
+                        lambda f: _problems(spark.read.parquet(f[0]), declared, partitions), files)):
+                    problems += [f"{problem} in {file}" for problem in wrong]
         if problems:
             raise SchemaMismatch(f"{name} at {path}: " + "; ".join(problems))
+        found = {f.name: f.dataType for f in whole.schema.fields}
         exact = all(found[f.name] == f.dataType for f in declared.fields)
         _CHECKED[key] = exact
     if exact:
