@@ -107,7 +107,7 @@ def test_clean_and_clustered_outputs_feed_the_analyses(spark):
     for name in ["funder", "lab", "equipment", "project", "researcher", "evaluation", "report",
                  "sci_event", "publication", "researcher_project", "researcher_event"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{clean}/{name}/*.parquet')")
-    for query in ["funder_portfolio", "top_researcher_per_area", "projects_due", "event_hours"]:
+    for query in ["funder_portfolio", "area_productivity", "projects_due", "event_hours"]:
         got = normalise(getattr(entrypoints, query)(spark, clean).collect())
         assert got == normalise(con.execute(statement_sql(query)).fetchall()), query
     # Clean lists hold only links that survived validation.
