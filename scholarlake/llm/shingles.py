@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WIDTH = 5  # words in a shingle
-BLOCK = 1 << 22  # bytes of text handled at once
+BLOCK = 1 << 20  # bytes of text handled at once; working arrays take about fifty times that
 
 _rng = np.random.default_rng(20_240_229)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype="u8")
