@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.llm.components import connected_components
@@ -53,11 +53,14 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
 def plausible(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, similarity: float) -> np.ndarray:
     """Whether the likeliest Jaccard similarity of sketched sets reaches ``similarity``.
 
+    ``a`` and ``b`` hold one column of registers per set.
+
     Larger, smaller and equal registers are counted; the likelihood of the
     three counts, given both set sizes, is concave in the similarity, so its
     slope at ``similarity`` tells on which side the maximum lies.
     """
-    more, less = (a > b).sum(-1), (a < b).sum(-1)
+    # Counts up to REGISTERS fit a byte, which numpy adds many at a time.
+    more, less = (mask.view("u1").sum(0, dtype="u1").astype("f8") for mask in (a > b, a < b))
     share = n_a / (n_a + n_b)
     step = (SPACING - 1) / SPACING
 
@@ -114,7 +117,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     @F.pandas_udf("boolean")
     def likely(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
-        registers = (np.frombuffer(b"".join(s), "u1").reshape(-1, REGISTERS) for s in (a, b))
+        registers = (np.frombuffer(b"".join(s), "u1").reshape(-1, REGISTERS).T for s in (a, b))
         return pd.Series(plausible(*registers, n_a.to_numpy(), n_b.to_numpy(), percent / 100 - PLAUSIBLE))
 
     @F.pandas_udf("boolean")
@@ -135,40 +138,59 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
 def _open_questions(members: DataFrame, percent: int) -> DataFrame:
     """(probe, target): a text, and another component in one of its buckets it may belong to.
 
-    ``members`` lists bucket, doc_id, component, size (of the component),
-    registers and n_shingles for buckets with several components. A bucket is
-    compared in blocks, and only the smaller component's texts ask.
+    ``members`` lists bucket, n (rows in it), doc_id, component, size (of the
+    component), registers and n_shingles for buckets with several components.
+    A bucket is compared in blocks, and only the smaller component's texts ask.
     """
-    sized = members.withColumn("blocks", F.ceil(F.count("*").over(Window.partitionBy("bucket")) / MEMBERS).cast("int"))
+    sized = members.withColumn("blocks", F.ceil(F.col("n") / MEMBERS).cast("int"))
     dealt = sized.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = pairs.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                           "doc_id", "component", "size", "registers", "n_shingles")
 
-    def ask(group: pd.DataFrame) -> pd.DataFrame:
-        registers = np.frombuffer(b"".join(group["registers"]), "u1").reshape(-1, REGISTERS)
-        n, size = group["n_shingles"].to_numpy(), group["size"].to_numpy()
-        component, doc_id, found = group["component"].to_numpy(), group["doc_id"].to_numpy(), set()
-        for k in range(len(group)):
-            others = np.flatnonzero((size > size[k]) | ((size == size[k]) & (component < component[k])))
-            if len(others):
-                near = plausible(registers[k], registers[others], n[k], n[others], percent / 100 - PLAUSIBLE)
-                found.update((doc_id[k], c) for c in np.unique(component[others[near]]))
-        return pd.DataFrame(sorted(found), columns=["probe", "target"])
-
-    return placed.groupBy("bucket", "i", "j").applyInPandas(ask, "probe long, target long").distinct()
+    def ask(group: pa.Table) -> pa.Table:
+        # Smaller components first, so that all a text may ask about lies behind it.
+        columns = [group[c].to_numpy() for c in ("size", "component", "n_shingles", "doc_id")]
+        order = np.lexsort((-columns[1], columns[0]))
+        _, component, n, doc_id = (c[order] for c in columns)
+        registers = np.frombuffer(b"".join(group["registers"].to_pylist()), "u1").reshape(-1, REGISTERS)[order].T.copy()
+        rank = np.append(0, np.cumsum(component[1:] != component[:-1]))
+        probes, targets, step = [], [], max(1, (1 << 20) // registers.size)
+        for k in range(0, len(order), step):
+            own, rest = slice(k, k + step), slice(k, None)
+            near = plausible(registers[:, own, None], registers[:, None, rest], n[own, None], n[None, rest],
+                             percent / 100 - PLAUSIBLE) & (rank[own, None] < rank[None, rest])
+            starts = np.unique(rank[rest], return_index=True)[1]
+            text, other = np.nonzero(np.logical_or.reduceat(near, starts, axis=1))
+            probes.append(doc_id[own][text])
+            targets.append(component[rest][starts[other]])
+        return pa.table({"probe": np.concatenate(probes), "target": np.concatenate(targets)})
+
+    return placed.groupBy("bucket", "i", "j").applyInArrow(ask, "probe long, target long").distinct()
 
 
 def _answers(questions: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) from each probe to a similar member of its target, where there is one."""
+    """Edges (a, b) from each probe to a similar member of its target, where there is one.
+
+    Members and probes of a component are both dealt in blocks, and each block
+    of one meets each of the other in a group of its own.
+    """
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks"))
-    asked = questions.select(F.col("target").alias("component")).distinct().join(sizes, "component")
+    asked = (questions.groupBy(F.col("target").alias("component"))
+             .agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("turns")).join(sizes, "component"))
+
+    def part(count: str):
+        return F.pmod(F.xxhash64("doc_id"), count).cast("int")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
     members = (components.join(asked, "component").join(texts, "doc_id")
-               .select("component", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"),
+               .select("component", part("blocks").alias("block"), every("turns").alias("turn"),
                        "doc_id", "text", F.lit(False).alias("probes")))
     probes = (questions.withColumnsRenamed({"probe": "doc_id", "target": "component"})
-              .join(sizes, "component").join(texts, "doc_id")
-              .select("component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+              .join(asked, "component").join(texts, "doc_id")
+              .select("component", every("blocks").alias("block"), part("turns").alias("turn"),
                       "doc_id", "text", F.lit(True).alias("probes")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -188,7 +210,7 @@ def _answers(questions: DataFrame, components: DataFrame, texts: DataFrame, perc
                 found.append((doc_id[k], doc_id[held[hits[0]]]))
         return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
-    return members.union(probes).groupBy("component", "block").applyInPandas(compare, "a long, b long")
+    return members.union(probes).groupBy("component", "block", "turn").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, work_dir: str, percent: int = 75) -> DataFrame:
@@ -232,9 +254,10 @@ def near_duplicates(documents: DataFrame, work_dir: str, percent: int = 75) -> D
                         .select("doc_id", F.coalesce("component", "doc_id").alias("component")),
                         f"{work_dir}/components")
 
-    # What the hubs left open: buckets that still hold several components.
+    # What the hubs left open: buckets that still hold several components. Of
+    # two texts one is the hub, so those have been compared already.
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-    labelled = members.select("bucket", "doc_id").join(components, "doc_id")
+    labelled = members.where("n > 2").join(components, "doc_id")
     several = (labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                .where("x <> y").select("bucket"))
     open_members = labelled.join(several, "bucket").join(sizes, "component").join(small, "doc_id")
