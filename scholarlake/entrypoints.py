@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarlake.functions import measures as M
 from scholarlake.operators import changes as C
+from scholarlake.operators import journal as J
 from scholarlake.operators import loading as L
 from scholarlake.operators import privacy as P
 from scholarlake.operators import quality as Q
 from scholarlake.operators import requests as R
+from scholarlake.operators import spelling
 from scholarlake.plans import analyses as A
 from scholarlake.plans import dashboards as D
+from scholarlake.plans import people
 from scholarlake.plans import refresh as S
 from scholarlake.plans import runs
 from scholarlake.plans import tracking
@@ -33,6 +36,7 @@ from scholarlake.schema import DATA_TABLES, LENGTH_LIMITS
 from scholarlake.session import new_run_dir
 from scholarlake.sources import clustered as K
 from scholarlake.sources import tables as T
+from scholarlake.sources.store import materialize
 from scholarlake.sources.tables import Portfolio
 from scholarlake.streaming import headcount as SH
 from scholarlake.streaming import requests as SR
@@ -196,6 +200,14 @@ def researcher_event_hours_by_year(spark: SparkSession, folder: str) -> DataFram
     return tracking.researcher_event_hours_by_year(_portfolio(spark, folder))
 
 
+def researcher_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return people.researcher_profiles(_portfolio(spark, folder))
+
+
+def collaboration_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return people.collaboration_groups(_portfolio(spark, folder), new_run_dir(spark, "collaboration_groups"))
+
+
 # --- links, measures and checks ----------------------------------------
 
 def authorship_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,6 +291,28 @@ def apply_change_requests(spark: SparkSession, folder: str) -> DataFrame:
                        runs.REFRESHED["apply"])
 
 
+def _journal(spark: SparkSession, tables: T.TableSet) -> DataFrame:
+    """The journal of the whole request log, stored in a fresh run folder."""
+    run = new_run_dir(spark, "change_journal")
+    journal = J.change_journal(tables, tables["change_request"],
+                               lambda name, df: materialize(df, f"{run}/decisions/{name}"))
+    return materialize(journal, f"{run}/journal")
+
+
+def change_journal(spark: SparkSession, folder: str) -> DataFrame:
+    return _journal(spark, T.read_tables(spark, folder)).select(J.KEYS)
+
+
+def project_team_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    tables = T.read_tables(spark, folder)
+    return J.project_team_turnover(_journal(spark, tables), tables["change_request"], tables["project"])
+
+
+def standardise_values(spark: SparkSession, folder: str) -> DataFrame:
+    tables = T.read_tables(spark, folder, list(spelling.STANDARD))
+    return spelling.standardise_values(tables, new_run_dir(spark, "standardise_values"))
+
+
 def dashboard_row_diff(spark: SparkSession, folder: str) -> DataFrame:
     return runs.dashboard_row_diff(T.read_tables(spark, folder))
 
