@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.llm.sampling import hashed_sample
 from scholarlake.llm.shingles import blocks, distinct, word_hashes
 
 BEGINNINGS = (None, 7, 5)  # whole words, and their first bytes
@@ -57,11 +58,6 @@ def _map_texts(documents: DataFrame, keep: list[str], new: str, kind: str, compu
     return documents.select(*keep, "text").mapInArrow(run, ", ".join([*fields, f"{new} {kind}"]))
 
 
-def _sample(documents: DataFrame, n: int) -> DataFrame:
-    """A repeatable sample: the rows with the smallest hashed ids."""
-    return documents.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(n)
-
-
 def abusive_features(documents: DataFrame, labels: DataFrame, n_documents: int = 20_000,
                      min_share: float = 0.02, min_ratio: float = 20.0) -> np.ndarray:
     """Marks the features far commoner in documents labelled toxic than in the others.
@@ -71,7 +67,7 @@ def abusive_features(documents: DataFrame, labels: DataFrame, n_documents: int =
     ``min_ratio`` times as common there.
     """
     marked = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = _sample(documents.where("text IS NOT NULL").join(marked, "doc_id")
+    labelled = hashed_sample(documents.where("text IS NOT NULL").join(marked, "doc_id")
                        .select("doc_id", "text", "toxic"), n_documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +182,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame, n_documents: int =
                                               for x in (fitted.weights, fitted.bits)], ["weights", "bits"])
 
         # The sample is bounded, so one task fits the scorer and sends only its weights.
-        fitted = _sample(documents, n_documents).select("text").coalesce(1).mapInArrow(
+        fitted = hashed_sample(documents, n_documents).select("text").coalesce(1).mapInArrow(
             fit, "weights binary, bits binary").first()
         scorer.weights, scorer.bits = (np.frombuffer(x, "f4") for x in fitted)
     model = documents.sparkSession.sparkContext.broadcast(scorer)  # of fixed size

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.llm.sampling import hashed_sample
+
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"([A-Za-z0-9+/_.=-]+)")
@@ -49,8 +51,7 @@ def ordinary_words(documents: DataFrame, n_documents: int = 5000, n_words: int =
     A bounded sample: words of eight or more characters from the
     ``n_documents`` with the smallest hashed ids, at most ``n_words`` of them.
     """
-    sample = (documents.where("text IS NOT NULL").select("text", F.xxhash64("doc_id").alias("h"))
-              .orderBy("h", "text").limit(n_documents))
+    sample = hashed_sample(documents.where("text IS NOT NULL").select("doc_id", "text"), n_documents)
     plain = sample.where(~F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)|AKIA|[0-9]{3}"))
     words = plain.select(F.explode(F.regexp_extract_all("text", F.lit(r"([A-Za-z0-9+/_=-]{8,})"))).alias("w"))
     return [r["w"] for r in words.distinct().orderBy("w").limit(n_words).collect()]
