@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.llm.sampling import hashed_sample
-from scholarlake.llm.shingles import blocks, distinct, word_hashes
+from scholarlake.llm.shingles import blocks, distinct, shingle_sets, word_hashes
 
 BEGINNINGS = (None, 7, 5)  # whole words, and their first bytes
 PER_KIND = 1 << 17  # features for each of these
@@ -32,6 +32,7 @@ MARKUP = ("symbols", "odd-endings", "shouting")
 REPETITION = ("few-words", "few-pairs", "repeated-lines")
 FAULTS = (ABUSE, MARKUP, REPETITION)  # labellers of one fault overlap
 LABELLERS = ABUSE + MARKUP + REPETITION  # each sets one bit of a vote
+STRETCH = 500  # words among which repetition is measured
 
 ODD_ENDING = re.compile(r"[^\w\s](?!\S)")  # words that end in a mark, or are one
 
@@ -86,6 +87,22 @@ def abusive_features(documents: DataFrame, labels: DataFrame, n_documents: int =
     return marks
 
 
+def repetition(text: str, words: list[str]) -> list[bool]:
+    """Whether a text has few distinct words, and few distinct word pairs.
+
+    Any long text uses its words again, so both are counted within stretches
+    of equal length. Passages that return further apart count as both; they
+    show in the shingles of the whole text, which ordinary writing hardly
+    repeats at any length.
+    """
+    n = len(words)
+    parts = [words[i:i + STRETCH] for i in range(0, n, STRETCH)]
+    few_words = sum(len(set(part)) for part in parts) < 0.3 * n > 6
+    few_pairs = sum(len(set(zip(part, part[1:]))) for part in parts) < 0.5 * n > 10
+    returning = n > STRETCH and len(next(shingle_sets(pa.array([text])))) < 0.6 * n
+    return [few_words or returning, few_pairs or returning]
+
+
 def votes(text: str, found: np.ndarray, abusive: np.ndarray) -> int:
     """Bits of the labellers that find fault with a text."""
     hits = np.bincount(found[abusive[found]] // PER_KIND, minlength=len(BEGINNINGS))
@@ -93,8 +110,7 @@ def votes(text: str, found: np.ndarray, abusive: np.ndarray) -> int:
     words, lines = text.split(), [x for x in text.split("\n") if x.strip()]
     n = len(words)
     bits += [sum(map(text.count, "#*$%&|<>!")) > 0.2 * n, len(ODD_ENDING.findall(text)) > 0.5 * n > 5,
-             text.upper() == text and n >= 5,
-             len(set(words)) < 0.3 * n > 6, len(set(zip(words, words[1:]))) < 0.5 * n > 10, len(set(lines)) < 0.7 * len(lines)]
+             text.upper() == text and n >= 5, *repetition(text, words), len(set(lines)) < 0.7 * len(lines)]
     return sum(1 << k for k, bit in enumerate(bits) if bit)
 
 
