@@ -9,11 +9,23 @@ are used.
 
 from __future__ import annotations
 
+from itertools import combinations
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Where the two-word blocks that count begin: the masks 110110011 and 1100110011.
-MASKS = ((0, 3, 7), (0, 4, 8))
+
+class Mask(NamedTuple):
+    """Which of ``length`` consecutive words count: entries of the column ``source`` at ``places``."""
+
+    source: str  # hashes (of words) or pairs (of neighbouring words)
+    places: tuple[int, ...]
+    length: int
+
+
+MASKS = (Mask("pairs", (0, 2, 5), 7), Mask("pairs", (0, 5, 7), 9))  # 1111011 and 110001111
+ENOUGH = (7, 9, 13)  # with 0, 1 or 2 words changed anywhere in so many, one of MASKS still fits
 FILTER_WORDS = 1 << 16  # 64-bit words of the seed filter: half a megabyte
 
 
@@ -29,11 +41,25 @@ def _pairs(hashes: Column) -> Column:
     return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
 
 
-def _seeds(pairs: Column, mask: tuple[int, ...]) -> Column:
-    """The seed at every place where ``mask`` fits; ``pairs`` has an entry for each word."""
-    length = mask[-1] + 2
-    places = F.when(F.size(pairs) >= length, F.sequence(F.lit(0), F.size(pairs) - length))
-    return F.coalesce(F.transform(places, lambda i: F.xxhash64(*(F.get(pairs, i + k) for k in mask))),
+def _masks_for(length: int, percent: int) -> tuple[Mask, ...]:
+    """Masks of which one fits wherever ``percent`` percent of ``length`` words are unchanged.
+
+    Where MASKS are too long for that, the words are cut into two parts more
+    than may hold a change, so some two parts are unchanged.
+    """
+    changes = length * (100 - percent) // 100
+    if changes < len(ENOUGH) and length >= ENOUGH[changes]:
+        return MASKS
+    cuts = [length * k // (changes + 2) for k in range(changes + 3)]
+    parts = [range(a, b) for a, b in zip(cuts, cuts[1:])]
+    return tuple(Mask("hashes", (*a, *b), length) for a, b in combinations(parts, 2))
+
+
+def _seeds(mask: Mask) -> Column:
+    """The seed at every place where ``mask`` fits; its source has an entry for each word."""
+    source = F.col(mask.source)
+    places = F.when(F.size(source) >= mask.length, F.sequence(F.lit(0), F.size(source) - mask.length))
+    return F.coalesce(F.transform(places, lambda i: F.xxhash64(*(F.get(source, i + k) for k in mask.places))),
                       F.array().cast("array<bigint>"))
 
 
@@ -67,23 +93,29 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     ``percent`` percent of them unchanged. Returns doc_id, item_id and
     matched_words, the most words found unchanged in such a stretch.
 
-    Null, empty and very short texts match nothing: an item needs as many
-    words as the shorter mask. Rows without an id are ignored; repeated rows
-    give one pair.
+    Texts without words match nothing. Rows without an id are ignored;
+    repeated rows give one pair.
     """
-    longest = max(mask[-1] + 2 for mask in MASKS)
-    before, after = window - 1, window + longest - 1
+    items = _word_hashes(benchmark, "item_id").distinct().withColumns({
+        "pairs": _pairs(F.col("hashes")), "need": F.least(F.size("hashes"), F.lit(window))})
+    # At most a row for each length up to the window.
+    needs = {window, *(r["need"] for r in items.where("need > 0").select("need").distinct().collect())}
+    users: dict[Mask, list[int]] = {}  # the lengths that each mask serves
+    for need in sorted(needs):
+        for mask in _masks_for(need, percent):
+            users.setdefault(mask, []).append(need)
+    before, after = window - 1, window + max(mask.length for mask in users) - 1
 
-    items = _word_hashes(benchmark, "item_id").distinct().withColumn("pairs", _pairs(F.col("hashes")))
     item_seeds = items.select("item_id", "hashes", F.explode(F.concat(*(
-        F.transform(_seeds(F.col("pairs"), m), lambda s, i: F.struct(s.alias("seed"), i.alias("place")))
-        for m in MASKS))).alias("x"))
+        F.transform(F.when(F.col("need").isin(served), _seeds(m)).otherwise(F.array().cast("array<bigint>")),
+                    lambda s, i: F.struct(s.alias("seed"), i.alias("place")))
+        for m, served in users.items()))).alias("x"))
     known = item_seeds.select("x.seed", "item_id", F.size("hashes").alias("n_words"),
                               _around(F.col("hashes"), F.col("x.place"), before, after).alias("item_words"))
 
     rows = _word_hashes(documents, "doc_id").withColumns({
         "pairs": _pairs(F.col("hashes")), "filter": _seed_filter(known.select("seed"))})
-    rows = rows.select("doc_id", "hashes", "filter", *(_seeds(F.col("pairs"), m).alias(f"seeds_{k}") for k, m in enumerate(MASKS)))
+    rows = rows.select("doc_id", "hashes", "filter", *(_seeds(m).alias(f"seeds_{k}") for k, m in enumerate(users)))
 
     def candidates(name: str) -> Column:
         """Seeds that pass the filter, with their places."""
@@ -96,7 +128,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         return F.when(F.size(name) > 0, found).otherwise(F.array().cast("array<struct<seed:bigint,place:int>>"))
 
     hits = (rows.select("doc_id", "hashes", F.explode(F.concat(*(
-                candidates(f"seeds_{k}") for k in range(len(MASKS))))).alias("x"))
+                candidates(f"seeds_{k}") for k in range(len(users))))).alias("x"))
             .select("doc_id", "x.seed", _around(F.col("hashes"), F.col("x.place"), before, after).alias("words")))
 
     # 1: the same word, 0: another, null: beyond the item.
