@@ -37,14 +37,20 @@ STRETCH = 500  # words among which repetition is measured
 ODD_ENDING = re.compile(r"[^\w\s](?!\S)")  # words that end in a mark, or are one
 
 
-def features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Distinct feature numbers of each text."""
+def word_marks(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of each text's words and beginnings; the last two bits tell which of BEGINNINGS."""
     for block in blocks(texts):
         hashed = [word_hashes(block, n) for n in BEGINNINGS]
         bounds = hashed[0][1]
-        numbers = [(h & np.uint64(PER_KIND - 1)).astype("i4") + k * PER_KIND for k, (h, _) in enumerate(hashed)]
+        marks = [h & np.uint64(~3 & (1 << 64) - 1) | np.uint64(k) for k, (h, _) in enumerate(hashed)]
         for start, end in zip(bounds[:-1], bounds[1:]):
-            yield distinct(np.concatenate([f[start:end] for f in numbers]))
+            yield distinct(np.concatenate([m[start:end] for m in marks]))
+
+
+def features(marks: np.ndarray) -> np.ndarray:
+    """Distinct feature numbers of a text's marks; different words may share one."""
+    return distinct((marks >> np.uint64(2) & np.uint64(PER_KIND - 1)).astype("i4")
+                    + (marks & np.uint64(3)).astype("i4") * PER_KIND)
 
 
 def _map_texts(documents: DataFrame, keep: list[str], new: str, kind: str, compute) -> DataFrame:
@@ -59,11 +65,17 @@ def _map_texts(documents: DataFrame, keep: list[str], new: str, kind: str, compu
     return documents.select(*keep, "text").mapInArrow(run, ", ".join([*fields, f"{new} {kind}"]))
 
 
-def abusive_features(documents: DataFrame, labels: DataFrame, n_documents: int = 20_000,
-                     min_share: float = 0.02, min_ratio: float = 20.0) -> np.ndarray:
-    """Marks the features far commoner in documents labelled toxic than in the others.
+def _tally(table: tuple[np.ndarray, np.ndarray], found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``table`` (sorted marks, their counts) with the marks in ``found`` counted too."""
+    marks, places = np.unique(np.concatenate([table[0], *found]), return_inverse=True)
+    return marks, np.bincount(places, np.append(table[1], np.ones(len(places) - len(table[1]))), len(marks))
+
 
-    Fitted on at most ``n_documents`` labelled documents. A feature counts if
+def abusive_marks(documents: DataFrame, labels: DataFrame, n_documents: int = 20_000,
+                  min_share: float = 0.02, min_ratio: float = 20.0) -> np.ndarray:
+    """Sorted marks far commoner in documents labelled toxic than in the others, and a last one no word has.
+
+    Fitted on at most ``n_documents`` labelled documents. A mark counts if
     it is in at least ``min_share`` of the toxic ones (and in three), and
     ``min_ratio`` times as common there.
     """
@@ -72,19 +84,26 @@ def abusive_features(documents: DataFrame, labels: DataFrame, n_documents: int =
                             .select("doc_id", "text", "toxic"), n_documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, totals = np.zeros((2, N_FEATURES)), np.zeros(2)
+        tables, totals = [(np.empty(0, "u8"), np.empty(0))] * 2, [0, 0]  # of sound and of toxic documents
+        waiting: list[list[np.ndarray]] = [[], []]
+        sizes = [0, 0]
         for batch in batches:
-            for toxic, found in zip(batch.column("toxic").to_pylist(), features(batch.column("text"))):
-                counts[int(toxic > 0), found] += 1
-                totals[int(toxic > 0)] += 1
-        shares = (counts[1] / max(totals[1], 1), (counts[0] + 0.5) / (totals[0] + 1))
-        marked = (counts[1] >= 3) & (shares[0] >= min_share) & (shares[0] >= min_ratio * shares[1])
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(marked))], ["feature"])
-
-    found = labelled.coalesce(1).mapInArrow(count, "feature long").collect()  # the sample is bounded
-    marks = np.zeros(N_FEATURES, bool)
-    marks[[row["feature"] for row in found]] = True
-    return marks
+            for toxic, found in zip(batch.column("toxic").to_pylist(), word_marks(batch.column("text"))):
+                k = int(toxic > 0)
+                totals[k] += 1
+                waiting[k].append(found)
+                sizes[k] += len(found)
+                if sizes[k] > 1 << 21:  # bounds the memory
+                    tables[k], waiting[k], sizes[k] = _tally(tables[k], waiting[k]), [], 0
+        (sound, n_sound), (marks, n_toxic) = map(_tally, tables, waiting)
+        places = np.searchsorted(sound, marks)
+        others = np.where(np.append(sound, np.uint64(0))[places] == marks, np.append(n_sound, 0)[places], 0)
+        shares = n_toxic / max(totals[1], 1), (others + 0.5) / (totals[0] + 1)
+        chosen = (n_toxic >= 3) & (shares[0] >= min_share) & (shares[0] >= min_ratio * shares[1])
+        yield pa.RecordBatch.from_arrays([pa.array(marks[chosen].view("i8"))], ["mark"])
+
+    found = labelled.coalesce(1).mapInArrow(count, "mark long").collect()  # the sample is bounded
+    return np.sort(np.array([*(row["mark"] for row in found), -1], "i8").view("u8"))
 
 
 def repetition(text: str, words: list[str]) -> list[bool]:
@@ -104,8 +123,9 @@ def repetition(text: str, words: list[str]) -> list[bool]:
 
 
 def votes(text: str, found: np.ndarray, abusive: np.ndarray) -> int:
-    """Bits of the labellers that find fault with a text."""
-    hits = np.bincount(found[abusive[found]] // PER_KIND, minlength=len(BEGINNINGS))
+    """Bits of the labellers that find fault with a text, whose marks are ``found``."""
+    known = found[abusive[np.searchsorted(abusive, found)] == found]
+    hits = np.bincount((known & np.uint64(3)).astype("i8"), minlength=len(BEGINNINGS))
     bits = [*(hits > 0), hits.max() > 1]
     words, lines = text.split(), [x for x in text.split("\n") if x.strip()]
     n = len(words)
@@ -175,10 +195,10 @@ def classify_quality(documents: DataFrame, labels: DataFrame, n_documents: int =
     labellers stay silent. Null and empty texts show no fault and are kept;
     repeated ids are judged row by row.
     """
-    abusive = abusive_features(documents, labels, n_documents)
+    abusive = abusive_marks(documents, labels, n_documents)
 
     def voted(texts: pa.Array) -> list[tuple[np.ndarray, int]]:
-        return [(f, votes(t or "", f, abusive)) for f, t in zip(features(texts), texts.to_pylist())]
+        return [(features(m), votes(t or "", m, abusive)) for m, t in zip(word_marks(texts), texts.to_pylist())]
 
     def votes_only(texts: pa.Array) -> pa.Array:
         return pa.array([v for _, v in voted(texts)], pa.int32())
