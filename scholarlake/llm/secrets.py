@@ -46,15 +46,18 @@ def random_strings(n: int = 20_000, seed: int = 7) -> list[str]:
 
 
 def ordinary_words(documents: DataFrame, n_documents: int = 5000, n_words: int = 50_000) -> list[str]:
-    """Labelled samples of the ordinary class: words of documents without known secrets.
+    """Labelled samples of the ordinary class: words that don't look like secrets.
 
     A bounded sample: words of eight or more characters from the
-    ``n_documents`` with the smallest hashed ids, at most ``n_words`` of them.
+    ``n_documents`` with the smallest hashed ids, at most ``n_words`` of them,
+    those with the smallest hashes. Assigned passwords and keys are left out,
+    and so are words with three digits in a row and long ones with any digit.
     """
     sample = hashed_sample(documents.where("text IS NOT NULL").select("doc_id", "text"), n_documents)
-    plain = sample.where(~F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)|AKIA|[0-9]{3}"))
-    words = plain.select(F.explode(F.regexp_extract_all("text", F.lit(r"([A-Za-z0-9+/_=-]{8,})"))).alias("w"))
-    return [r["w"] for r in words.distinct().orderBy("w").limit(n_words).collect()]
+    plain = F.regexp_replace("text", ASSIGN.pattern.replace("(?ai:", "(?i:"), " ")  # Java has no flag a
+    words = sample.select(F.explode(F.regexp_extract_all(plain, F.lit(r"([A-Za-z0-9+/_=-]{8,})"))).alias("w"))
+    words = words.where(~F.col("w").rlike("AKIA|[0-9]{3}") & ~((F.length("w") >= 16) & F.col("w").rlike("[0-9]")))
+    return [r["w"] for r in words.distinct().orderBy(F.xxhash64("w"), "w").limit(n_words).collect()]
 
 
 class RandomnessModel:
