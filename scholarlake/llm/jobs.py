@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from scholarlake.llm import (
     chat,
+    collocations,
+    conversation_repair,
     decontamination,
+    line_dedup,
     near_duplicates,
     packing,
     quality_classifier,
@@ -115,3 +118,21 @@ def classify_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is abusive or junk, and whether it stays."""
     return quality_classifier.classify_quality(_table(spark, folder, "documents"),
                                                _table(spark, folder, "labels"))
+
+
+def repair_digests(conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, the edits that repair it and a digest of what they give."""
+    repaired = conversation_repair.repair_conversations(conversations)
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return repaired.withColumn("repaired_sha256", F.sha2(turns, 256)).drop("turns")
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that each document loses to an earlier one, and a digest of what stays."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"), new_run_dir(spark, "line_dedup"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words hold together most."""
+    return collocations.find_collocations(_table(spark, folder, "documents"), new_run_dir(spark, "collocations"))
