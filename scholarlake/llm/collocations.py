@@ -28,8 +28,8 @@ from scholarlake.llm.shingles import blocks, mix
 from scholarlake.llm.storage import staged
 
 LONGEST = 4  # words in a phrase
-FLUSH = 1 << 22  # entries that a task holds before it passes a filter on
-WORDS_PER_RANGE = 1 << 21  # merged by one task at a time
+FLUSH = 1 << 21  # entries that a task holds before it passes a filter on
+WORDS_PER_RANGE = 1 << 20  # merged by one task at a time
 MAX_BITS = 1 << 30  # largest bitmap of frequent phrases: 128 MiB are broadcast at most
 NO_LANGUAGE = "und"
 
@@ -188,7 +188,7 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
                     found[value][2] += n
                 else:
                     found[value] = [languages[words.text[at]], words.spelled(at), n]
-            if len(found) > FLUSH // 4:
+            if len(found) > FLUSH // 8:
                 yield passed_on()
                 found.clear()
         yield passed_on()
