@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.llm.sampling import hashed_sample
+
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words in a passage that may repeat
@@ -80,13 +82,17 @@ def _buckets(n_buckets: int) -> Column:
     return F.transform(F.concat("hashes", "pairs"), lambda h: h.bitwiseAND(n_buckets - 1).cast("int"))
 
 
-def likelihood_ratios(documents: DataFrame, trusted_ids: DataFrame, n_buckets: int = 1 << 16) -> DataFrame:
+def likelihood_ratios(documents: DataFrame, trusted_ids: DataFrame, n_buckets: int = 1 << 16,
+                      n_trusted: int = 20_000) -> DataFrame:
     """One row with ``ratios``: log(trusted share / corpus share) for each bucket.
 
-    Counts cover every document. ``trusted_ids`` (doc_id) names the trusted
-    ones; ids that are null or unknown count for nothing.
+    Counts of the corpus cover every document. ``trusted_ids`` (doc_id) names
+    the trusted ones; ids that are null or unknown count for nothing. At most
+    ``n_trusted`` of them are used, chosen by hash: their ids go to every
+    task, so that no text has to be shuffled to find them.
     """
-    trusted = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(1))
+    known = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    trusted = F.broadcast(hashed_sample(known, n_trusted).withColumn("trusted", F.lit(1)))
     marked = documents.select("doc_id", "text").join(trusted, "doc_id", "left").select("text", "trusted")
     grams = _words(marked).select("trusted", F.explode(_buckets(n_buckets)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
@@ -101,7 +107,7 @@ def likelihood_ratios(documents: DataFrame, trusted_ids: DataFrame, n_buckets: i
 
 def apply_quality_rules(documents: DataFrame, trusted_ids: DataFrame, min_words: int = 20,
                         max_repeated: int = 30, min_score: float = -0.25,
-                        n_buckets: int = 1 << 16) -> DataFrame:
+                        n_buckets: int = 1 << 16, n_trusted: int = 20_000) -> DataFrame:
     """Judge every row of ``documents`` (doc_id, text).
 
     ``base_failed``: fewer than ``min_words`` words, or more than
@@ -110,7 +116,7 @@ def apply_quality_rules(documents: DataFrame, trusted_ids: DataFrame, min_words:
     ``min_score``. Null and empty texts have no words and fail; repeated ids
     are judged row by row. Without trusted documents every text looks alike.
     """
-    ratios = likelihood_ratios(documents, trusted_ids, n_buckets).scalar()
+    ratios = likelihood_ratios(documents, trusted_ids, n_buckets, n_trusted).scalar()
     judged = measure_form(documents).withColumn("ratios", ratios)
     total = F.aggregate(_buckets(n_buckets), F.lit(0.0),
                         lambda s, b: s + F.get("ratios", b))

@@ -18,4 +18,5 @@ def hashed_sample(documents: DataFrame, n: int) -> DataFrame:
     if total > 2 * n:
         bound = -(1 << 63) + (1 << 64) * 2 * n // total
         documents = documents.where(F.xxhash64("doc_id") < min(bound, (1 << 63) - 1))
-    return documents.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(n)
+    ties = [c for c in ("doc_id", "text") if c in documents.columns]
+    return documents.orderBy(F.xxhash64("doc_id"), *ties).limit(n)
