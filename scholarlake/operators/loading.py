@@ -21,6 +21,7 @@ staging folder is removed when the outputs are written.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,9 @@ LINK_PARENTS = {
     "funder_project": ("funder", "project"),
     "researcher_lab": ("researcher", "lab"),
 }
+# Columns of each link relation.
+PAIR_COLUMNS = {**{table: (c1, c2) for table, ((c1, _), (c2, _)) in PAIR_TABLES.items()},
+                **{link: columns for link, (_, _, columns) in LINKS.items()}}
 
 
 def _row_reason(table: str) -> Column:
@@ -76,8 +80,11 @@ def _row_reason(table: str) -> Column:
     return reason
 
 
-def _decide_rows(df: DataFrame, table: str) -> DataFrame:
-    """Deduplicated rows of an entity table with their row-level reason."""
+def _decide_rows(df: DataFrame, table: str, stored: DataFrame | None = None) -> DataFrame:
+    """Deduplicated rows of an entity table with their row-level reason.
+
+    Keys and e-mail addresses of ``stored`` rows, if given, are taken.
+    """
     key = KEYS[table]
     # The only shuffle of full rows (report bodies reach 30,000 characters):
     # hash-partitioning by key serves the exact deduplication, the per-key
@@ -85,6 +92,9 @@ def _decide_rows(df: DataFrame, table: str) -> DataFrame:
     rows = df.repartition(key).distinct()
     copies = (rows.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.count("*").alias("_holders")))
+    if stored is not None:
+        held = stored.select(key, F.lit(2).cast("long").alias("_holders")).distinct()
+        copies = copies.unionByName(held).groupBy(key).agg(F.max("_holders").alias("_holders"))
     decided = (rows.join(copies, key, "left")
                .withColumn("reason", F.coalesce(
                    _row_reason(table),
@@ -93,6 +103,10 @@ def _decide_rows(df: DataFrame, table: str) -> DataFrame:
     if table == "researcher":
         holders = decided.where(F.col("reason").isNull() & F.col("email").isNotNull())
         lowest = holders.groupBy("email").agg(F.min("researcher_id").alias("_lowest"))
+        if stored is not None:  # any stored holder comes before all new ones
+            taken = stored.select("email").where("email IS NOT NULL").distinct()
+            first = taken.withColumn("_lowest", F.lit(-(1 << 63)))
+            lowest = lowest.join(taken, "email", "left_anti").unionByName(first)
         decided = (decided.join(lowest, "email", "left")
                    .withColumn("reason", F.coalesce(
                        F.col("reason"),
@@ -162,30 +176,30 @@ def _with_clean_list(rows: DataFrame, table: str, list_col: str, cols: tuple[str
     return rows.join(clean, key, "left").withColumn(list_col, rebuilt).drop("_clean")
 
 
-def _quarantine(df: DataFrame, name: str, first: str, second: str | None) -> DataFrame:
+def _outcome(df: DataFrame, name: str, first: str, second: str | None) -> DataFrame:
     other = F.col(second).cast("long") if second else F.lit(None).cast("long")
-    return df.where(F.col("reason").isNotNull()).select(
+    return df.select(
         F.lit(name).alias("table_name"), F.col(first).cast("long").alias("row_id"),
         other.alias("other_id"), "reason")
 
 
-def load_research_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Validate the raw tables and write ``clean/<relation>`` and ``quarantine``.
+def decide(tables: Mapping[str, DataFrame], work_dir: str,
+           stored: Mapping[str, DataFrame] | None = None) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Every distinct row of the entity tables, and every distinct link, with its reason.
 
-    Writes the nine entity tables (lists holding only their clean links, so
-    the clean tables have the declared schema), the two link tables and
-    the three list-derived link tables. Every write
-    replaces its target, and every step is deterministic, so a rerun after
-    a stop replaces partial output with the same result. Returns the
-    quarantine as read back: table_name, row_id, other_id, reason.
+    ``reason`` is null for what passes. Rows may refer to each other and to
+    ``stored`` rows, whose keys and e-mail addresses are taken. The decisions
+    are stored under ``work_dir``.
     """
-    out = out_dir.rstrip("/")
-    decided: dict[str, DataFrame] = materialize_many(
-        {table: _decide_rows(tables[table], table) for table in PARENTS}, f"{out}/_decided")
+    stored = stored or {}
+    decided = materialize_many({table: _decide_rows(tables[table], table, stored.get(table)) for table in PARENTS},
+                               work_dir)
     good = {t: _good_ids(decided[t], KEYS[t]) for t in PARENTS}
+    for table in set(PARENTS) & set(stored):
+        good[table] = good[table].union(stored[table].select(KEYS[table])).distinct()
     decided.update(materialize_many(
-        {table: _entity_orphans(_decide_rows(tables[table], table), table, refs, good)
-         for table, refs in CHILD_REFERENCES.items()}, f"{out}/_decided"))
+        {table: _entity_orphans(_decide_rows(tables[table], table, stored.get(table)), table, refs, good)
+         for table, refs in CHILD_REFERENCES.items()}, work_dir))
 
     pairs = {}
     for table, ((c1, p1), (c2, p2)) in PAIR_TABLES.items():
@@ -200,25 +214,44 @@ def load_research_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFram
                 .withColumn("reason", F.lit(None).cast("string")))
         parent1, parent2 = LINK_PARENTS[link]
         pairs[link] = _with_orphans(rows, [(first, parent1), (second, parent2)], good)
-    pairs = materialize_many(pairs, f"{out}/_decided")
-
-    frames = [_quarantine(decided[t], t, KEYS[t], None) for t in ENTITY_TABLES]
-    for table, ((c1, _), (c2, _)) in PAIR_TABLES.items():
-        frames.append(_quarantine(pairs[table], table, c1, c2))
-    for link, (_, _, (first, second)) in LINKS.items():
-        frames.append(_quarantine(pairs[link], link, first, second))
-    quarantine = reduce(lambda a, b: a.unionByName(b), frames).distinct()
-    outputs = {"quarantine": quarantine}
-    pair_columns = {t: (c1, c2) for t, ((c1, _), (c2, _)) in PAIR_TABLES.items()}
-    pair_columns.update({link: cols for link, (_, _, cols) in LINKS.items()})
+    return decided, materialize_many(pairs, work_dir)
+
+
+def outcomes(decided: Mapping[str, DataFrame], pairs: Mapping[str, DataFrame]) -> DataFrame:
+    """table_name, row_id, other_id (of links) and reason of everything decided, once each."""
+    frames = [_outcome(decided[t], t, KEYS[t], None) for t in ENTITY_TABLES]
+    frames += [_outcome(pairs[name], name, *columns) for name, columns in PAIR_COLUMNS.items()]
+    return reduce(lambda a, b: a.unionByName(b), frames).distinct()
+
+
+def accepted(decided: Mapping[str, DataFrame], pairs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """What passed, per relation; lists hold only links that passed."""
+    clean = {}
     for table in ENTITY_TABLES:
         kept = decided[table].where(F.col("reason").isNull())
         for link, (owner, list_col, cols) in LINKS.items():
             if owner == table:
                 kept = _with_clean_list(kept, table, list_col, cols, pairs[link])
-        outputs[f"clean/{table}"] = kept.select(*[f.name for f in SCHEMAS[table].fields])
+        clean[table] = kept.select(*[f.name for f in SCHEMAS[table].fields])
     for name, df in pairs.items():
-        outputs[f"clean/{name}"] = df.where(F.col("reason").isNull()).select(*pair_columns[name])
+        clean[name] = df.where(F.col("reason").isNull()).select(*PAIR_COLUMNS[name])
+    return clean
+
+
+def load_research_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Validate the raw tables and write ``clean/<relation>`` and ``quarantine``.
+
+    Writes the nine entity tables (lists holding only their clean links, so
+    the clean tables have the declared schema), the two link tables and
+    the three list-derived link tables. Every write
+    replaces its target, and every step is deterministic, so a rerun after
+    a stop replaces partial output with the same result. Returns the
+    quarantine as read back: table_name, row_id, other_id, reason.
+    """
+    out = out_dir.rstrip("/")
+    decided, pairs = decide(tables, f"{out}/_decided")
+    outputs = {f"clean/{name}": df for name, df in accepted(decided, pairs).items()}
+    outputs["quarantine"] = outcomes(decided, pairs).where("reason IS NOT NULL")
     stored = materialize_many(outputs, out)["quarantine"]
     # The decisions were staged by this run only to be read twice above.
     remove_own_folder(stored.sparkSession, f"{out}/_decided")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 SUCCESS = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -28,14 +29,14 @@ def _fs(spark: SparkSession, path: str):
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the calling job created in this run."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a dataset was fully written at ``path``."""
-    fs, _ = _fs(spark, path)
+    fs, _ = file_system(spark, path)
     return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{SUCCESS}"))
 
 
@@ -105,7 +106,7 @@ def open_run(spark: SparkSession, root: str, job: str, day: str) -> str:
     and after a finished one a new version begins.
     """
     n = 0
-    fs, _ = _fs(spark, root)
+    fs, _ = file_system(spark, root)
     while fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_finished(root, job, f"{day}-{n}"))):
         n += 1
     return f"{day}-{n}"
@@ -113,13 +114,13 @@ def open_run(spark: SparkSession, root: str, job: str, day: str) -> str:
 
 def finish_run(spark: SparkSession, root: str, job: str, version: str) -> None:
     """Mark a version finished once all its datasets are stored."""
-    fs, path = _fs(spark, _finished(root, job, version))
+    fs, path = file_system(spark, _finished(root, job, version))
     fs.create(path, True).close()
 
 
 def complete_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Fully written versions of dataset ``name``, oldest first."""
-    fs, base = _fs(spark, f"{root.rstrip('/')}/{name}")
+    fs, base = file_system(spark, f"{root.rstrip('/')}/{name}")
     if not fs.exists(base):
         return []
     found = []
