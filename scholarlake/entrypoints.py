@@ -31,6 +31,7 @@ from scholarlake.plans import dashboards as D
 from scholarlake.plans import people
 from scholarlake.plans import refresh as S
 from scholarlake.plans import runs
+from scholarlake.plans import sql_views
 from scholarlake.plans import tracking
 from scholarlake.schema import DATA_TABLES, LENGTH_LIMITS
 from scholarlake.session import new_run_dir
@@ -258,6 +259,11 @@ def masked_researchers(spark: SparkSession, folder: str) -> DataFrame:
     return P.masked_researchers(_raw(spark, folder, "researcher"))
 
 
+def portfolio_views(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Name every relation and dashboard for SQL users, and count what each name returns."""
+    return sql_views.count_view_rows(spark, sql_views.register_views(spark, folder, as_of))
+
+
 # --- jobs that write ----------------------------------------------------
 # Each writes under a fresh folder in the session's checkpoint directory.
 

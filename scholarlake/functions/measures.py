@@ -67,10 +67,10 @@ def rank_desc(df: DataFrame, metric: str, name: str = "rank") -> DataFrame:
 
     An unpartitioned rank window would pull every row into one task. Instead
     rows are counted per distinct metric value, ranks are computed over that
-    small table, and it is broadcast back. Its size is bounded: when the
-    metric is a count summing to S, at most sqrt(2S) distinct values exist
-    (1 + 2 + ... + k <= S); for a per-area or per-funder metric it is at
-    most the number of areas or funders.
+    small table, and joined back: when the metric is a count summing to S,
+    at most sqrt(2S) distinct values exist (1 + 2 + ... + k <= S). Spark
+    broadcasts it where its measured size allows, and otherwise splits the
+    rows of common values over several tasks.
     """
     # Both the value counts and the final join read ``df``; checkpointing it
     # (reliable storage under spark.checkpoint.dir) computes it once.
@@ -80,7 +80,7 @@ def rank_desc(df: DataFrame, metric: str, name: str = "rank") -> DataFrame:
     above = Window.orderBy(F.col(metric).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = freq.select(
         metric, (F.lit(1) + F.coalesce(F.sum("_rows").over(above), F.lit(0))).cast("long").alias(name))
-    return df.join(F.broadcast(ranks), metric, "inner")
+    return df.join(ranks, metric, "inner")
 
 
 def top_per_group(df: DataFrame, group: str, metric: str, label: str) -> DataFrame:

@@ -36,6 +36,9 @@ from scholarlake.sources.tables import Portfolio
 
 
 
+PARTS = 16  # keys that a project's evaluations are dealt over where they join
+
+
 def _names(p: Portfolio, *cols: str) -> DataFrame:
     return p.researcher.select("researcher_id", *cols)
 
@@ -126,18 +129,19 @@ def score_vs_project_mean(p: Portfolio) -> DataFrame:
     """Each evaluation beside the mean score of all evaluations of its project.
 
     The per-project mean is an aggregate joined back rather than a window,
-    so a project holding a large share of evaluations is never sorted in a
-    single task; the per-project table is broadcast when its checked size
-    allows, so evaluations are not shuffled by a hot project id.
+    and every project is dealt over several keys for that join, so one that
+    holds a large share of evaluations never meets in a single task.
     """
-    evals = p.evaluations.select("researcher_id", "project_id", "score", "evaluated_on")
+    evals = p.evaluations.select("researcher_id", "project_id", "score", "evaluated_on",
+                                 F.pmod(F.xxhash64("evaluation_id"), F.lit(PARTS)).alias("part"))
     named = evals.join(_names(p, "researcher_name"), "researcher_id")
     means = (named.groupBy("project_id")
              .agg(F.sum("score").alias("total"), F.count("*").alias("n"))
              .join(p.project.select("project_id", "project_name"), "project_id")
              .select("project_id", "project_name",
-                     mean_of("total", "n").alias("project_avg_score")))
-    return named.join(means, "project_id").select(
+                     mean_of("total", "n").alias("project_avg_score"),
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part")))
+    return named.join(means, ["project_id", "part"]).select(
         "researcher_name", "project_name", "score", "evaluated_on", "project_avg_score")
 
 

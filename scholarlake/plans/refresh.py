@@ -144,28 +144,3 @@ def refresh_dashboards(p: Portfolio, root: str, as_of: dt.date,
                  "event_enrolments": D.event_enrolments}
     chosen = {name: available[name] for name in (views or list(operational(as_of)))}
     return _refresh(p, chosen, root, "-".join(sorted(chosen)), as_of)
-
-
-def register_views(p: Portfolio, as_of: dt.date | None = None) -> list[str]:
-    """Name the tables, resolved links and views for SQL users, without storing them.
-
-    Registers session temp views: every table, the resolved relations
-    (``memberships``, ``enrolments``, ``authorships``, ``lab_links``,
-    ``funding``), ``masked_researchers`` and every dashboard view (dated
-    ones only when ``as_of`` is given). Returns the registered names.
-    """
-    named: dict[str, DataFrame] = dict(p.tables)
-    for rel in ("memberships", "enrolments", "authorships", "lab_links", "funding",
-                "evaluations"):
-        named[rel] = getattr(p, rel)
-    named["masked_researchers"] = privacy.masked_researchers(p.researcher)
-    named.update({name: fn(p) for name, fn in STRATEGIC.items()})
-    named["active_project_headcount"] = D.active_project_headcount(p)
-    named["event_enrolments"] = D.event_enrolments(p)
-    views = operational(as_of) if as_of else {"equipment_status": D.equipment_status,
-                                              "publication_collaboration": D.publication_collaboration,
-                                              "peer_performance": D.peer_performance}
-    named.update({name: fn(p) for name, fn in views.items()})
-    for name, df in named.items():
-        df.createOrReplaceTempView(name)
-    return sorted(named)

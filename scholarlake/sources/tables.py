@@ -16,16 +16,25 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from urllib.parse import urlsplit
 
+import pandas as pd
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from scholarlake.schema import LINKS, SCHEMAS
 
 
+# Stores whose files tasks can open by themselves.
+ARROW_STORES = ("", "file", "hdfs", "s3", "gs")
+MOST_PROBLEMS = 100  # of single files, named in an error
+
+
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it with another type."""
 
@@ -55,42 +64,59 @@ def _files(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
     return tuple(sorted(found))
 
 
-def _problems(df: DataFrame, declared: T.StructType, partitions: set[str] = frozenset()) -> list[str]:
-    """Declared columns that ``df`` lacks or holds with another type."""
-    found = {f.name: f.dataType for f in df.schema.fields}
+def _problems(found: T.StructType, declared: T.StructType, partitions: set[str] = frozenset()) -> list[str]:
+    """Declared columns that files with schema ``found`` lack or hold with another type."""
+    types = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in declared.fields:
         if field.name in partitions:
             continue
-        if field.name not in found:
+        if field.name not in types:
             problems.append(f"missing column {field.name}")
-        elif not _compatible(found[field.name], field.dataType):
-            problems.append(f"column {field.name} is {found[field.name].simpleString()}, "
+        elif not _compatible(types[field.name], field.dataType):
+            problems.append(f"column {field.name} is {types[field.name].simpleString()}, "
                             f"declared {field.dataType.simpleString()}")
     return problems
 
 
+def _file_problems(spark: SparkSession, files: list[str], declared: T.StructType, partitions: set[str]) -> list[str]:
+    """What is wrong with the schema of each file. Tasks open the files, so many take no longer than few."""
+    def check(batches):
+        for batch in batches:
+            found = []
+            for path in batch["path"]:
+                store, name = pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+                with store.open_input_file(name) as file:
+                    footer = pyarrow.parquet.read_schema(file)
+                schema = T.StructType([T.StructField(f.name, from_arrow_type(f.type)) for f in footer])
+                found += [f"{problem} in {path}" for problem in _problems(schema, declared, partitions)]
+            yield pd.DataFrame({"problem": found}, dtype="object")
+
+    tasks = max(1, min(len(files) // 16, 10 * spark.sparkContext.defaultParallelism))
+    paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(tasks)
+    return [row["problem"] for row in paths.mapInPandas(check, "problem string").limit(MOST_PROBLEMS).collect()]
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan ``path`` as table ``name`` with its declared column set and types.
 
     The Parquet schema of every file is compared with the declaration before
     any data is read; extra columns are dropped, and a missing or mistyped
     column raises ``SchemaMismatch``. Files that haven't changed since they
-    passed aren't opened again.
+    passed aren't opened again. In stores that only Spark can open, Spark
+    merges the schemas of all files, which finds mistyped columns only.
     """
     declared = SCHEMAS[name]
     files = _files(spark, path)
     key = (name, files)
     exact = _CHECKED.get(key)
     if exact is None:
-        whole = spark.read.parquet(path)
-        problems = _problems(whole, declared)
-        if len(files) > 1:
+        opened = len(files) == 1 or urlsplit(files[0][0]).scheme in ARROW_STORES if files else True
+        whole = spark.read.option("mergeSchema", not opened).parquet(path)
+        problems = _problems(whole.schema, declared)
+        if len(files) > 1 and opened:
             partitions = set(re.findall(r"/(\w+)=[^/]*(?=/)", " ".join(f for f, _, _ in files)))
-            with ThreadPoolExecutor(max_workers=8) as pool:
-                for (file, _, _), wrong in zip(files, pool.map(
-                        lambda f: _problems(spark.read.parquet(f[0]), declared, partitions), files)):
-                    problems += [f"{problem} in {file}" for problem in wrong]
+            problems += _file_problems(spark, [f for f, _, _ in files], declared, partitions)
         if problems:
             raise SchemaMismatch(f"{name} at {path}: " + "; ".join(problems))
         found = {f.name: f.dataType for f in whole.schema.fields}
@@ -123,9 +149,10 @@ def stream_path(base_dir: str, name: str) -> str:
     """Path pattern a file stream source can watch for table ``name``.
 
     Stream sources watch directories or globs; the pattern matches the
-    table whether it is a single Parquet file or a folder of part files.
+    table as exported (``<name>.parquet``, a file or a folder) and as this
+    library stores it (a folder ``<name>``).
     """
-    return f"{table_path(base_dir, name)}*"
+    return f"{base_dir.rstrip('/')}/{{{name},{name}.parquet}}"
 
 
 class TableSet(Mapping):

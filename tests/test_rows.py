@@ -5,15 +5,11 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
 from scholarlake.operators import rows as R
-from scholarlake.plans.refresh import register_views
-from scholarlake.sources.tables import Portfolio
 from tests.builders import frame, lab, project, researcher, tables
-from tests.conftest import data_dir
 
 
 def test_defaults_fill_only_omitted_columns(spark):
@@ -60,9 +56,3 @@ def test_load_rows_validates_a_batch(spark):
     assert [(r.researcher_id, r.active) for r in accepted.collect()] == [(2, "S")]
     assert sorted((r.seq, r.reason) for r in rejected.collect()) == [
         (11, "duplicate_email"), (12, "required"), (13, "duplicate_email")]
-
-
-def test_register_views_names_queries(spark):
-    names = register_views(Portfolio.load(spark, data_dir("sf0.001")), dt.date(2026, 7, 1))
-    assert {"researcher", "memberships", "masked_researchers", "projects_due"} <= set(names)
-    assert spark.sql("SELECT count(*) FROM masked_researchers").collect()[0][0] == 150
