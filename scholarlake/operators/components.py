@@ -16,9 +16,10 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
     edges are stars around component minima. Rounds grow with the logarithm
     of the longest chain; each is written to shared storage.
     """
-    def hang(pairs: DataFrame, larger: bool) -> DataFrame:
+    def hang(pairs: DataFrame, larger: bool, path: str) -> DataFrame:
         both = pairs.union(pairs.select("b", "a")) if larger else pairs
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+        # Stored, so that Spark can split the edges of a node that has very many.
+        least = materialize(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")), path)
         joined = both.where("b > a") if larger else both
         hung = joined.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         own = least.select("a", F.col("least").alias("b"))
@@ -32,6 +33,7 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
     before, n = None, 0
     while (now := summary(current)) != before:
         before, n = now, n + 1
-        current = materialize(hang(hang(current, larger=True), larger=False), f"{work_dir}/edges-{n}")
+        larger = hang(current, True, f"{work_dir}/least-{n}-larger")
+        current = materialize(hang(larger, False, f"{work_dir}/least-{n}-smaller"), f"{work_dir}/edges-{n}")
     return (current.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(current.select("b", "b")).distinct())
