@@ -29,77 +29,87 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + CONTROL, "$1$2")
 
 
-def approximate_tokens(text: Column) -> Column:
-    """Words and punctuation marks, a stand-in for a tokenizer's count."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")).cast("long")
+def _head(role: Column) -> Column:
+    return F.concat(F.lit("<|"), F.url_encode(role), F.lit("|>"))
 
 
-def _windows(turns: Column, budget: int, history: int) -> Column:
-    """Turn-aligned spans [first, last] (from 1) of new turns, chosen by prefix sums.
+def _firsts(turns: Column, budget: int, history: int) -> Column:
+    """Places (from 1) of the turns that begin a window, chosen by prefix sums of tokens.
 
-    ``turns`` has ``upto``, the tokens up to and including each turn. Every
-    span but the first leaves room for the system turn and the history.
+    Every window but the first leaves room for the system turn and the history.
     """
-    start = F.struct(F.lit(0).cast("long").alias("base"), F.array().cast("array<int>").alias("firsts"))
+    nothing = F.lit(0).cast("long")
+    start = F.struct(nothing.alias("upto"), nothing.alias("base"), F.lit(0).alias("place"),
+                     nothing.alias("system"), F.array().cast("array<int>").alias("firsts"))
 
     def take(state: Column, turn: Column) -> Column:
-        n = F.size(state["firsts"])
-        room = budget - F.when(n > 1, turn["system"] + history).otherwise(0)
-        begins = (n == 0) | (turn["upto"] - state["base"] > room)
+        upto, place, n = state["upto"] + turn["tokens"], state["place"] + 1, F.size(state["firsts"])
+        room = budget - F.when(n > 1, state["system"] + history).otherwise(0)
+        # The first window begins at once, a later one when its turn no longer fits.
+        begins = (n == 0) | (upto - state["base"] > room)
         return F.struct(
-            F.when(begins, turn["upto"] - turn["tokens"]).otherwise(state["base"]).alias("base"),
-            F.when(begins, F.concat(state["firsts"], F.array(turn["place"])))
-            .otherwise(state["firsts"]).alias("firsts"))
+            upto.alias("upto"), F.when(begins, state["upto"]).otherwise(state["base"]).alias("base"), place.alias("place"),
+            F.when((place == 1) & (turn["role"] == "system"), turn["tokens"]).otherwise(state["system"]).alias("system"),
+            F.when(begins, F.concat(state["firsts"], F.array(place))).otherwise(state["firsts"]).alias("firsts"))
 
     return F.aggregate(turns, start, take, lambda state: state["firsts"])
 
 
-def format_conversations(conversations: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
+def _fitting(turns: Column, room: int) -> Column:
+    """How many of the last ``turns`` have at most ``room`` tokens together."""
+    start = F.struct(F.lit(room).cast("long").alias("room"), F.lit(0).alias("n"))
+
+    def take(state: Column, turn: Column) -> Column:
+        fits = state["room"] >= turn["tokens"]
+        return F.struct(F.when(fits, state["room"] - turn["tokens"]).otherwise(-1).alias("room"),
+                        F.when(fits, state["n"] + 1).otherwise(state["n"]).alias("n"))
+
+    return F.aggregate(F.reverse(turns), start, take, lambda state: state["n"])
+
+
+def format_conversations(conversations: DataFrame, budget: int = 2048, history: int = 256,
+                         tokens: str | None = None) -> DataFrame:
     """Training windows of ``conversations`` (conv_id, turn, role, text), one per row.
 
-    Turns follow their number; null numbers come first and ties go by role
-    and text, so repeated rows are repeated turns. Null roles and texts are
-    empty. Only a single turn longer than the budget makes a window exceed
-    it: turns are never cut. A conversation is assumed to fit in a row.
+    Column ``tokens`` tells how many tokens a turn takes as it is written,
+    marks included. Without it the turn's bytes count, which no byte-level
+    tokenizer exceeds. Turns follow their number; null numbers come first and
+    ties go by role and text, so repeated rows are repeated turns. Null roles
+    and texts are empty. Only a turn that is longer than the budget, alone or
+    with the system turn and the history, makes a window exceed it: turns are
+    never cut. A conversation is assumed to fit in a row.
 
     Returns conv_id, window (from 0), formatted, n_context (how many turns at
     its start only repeat earlier ones) and loss_spans (start and length in
     code points of what the loss covers).
     """
-    text = F.coalesce("text", F.lit(""))
-    turn = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), text.alias("text"),
-                    approximate_tokens(text).alias("tokens"))
-    listed = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("listed"))
-
-    # Number the turns and sum up their tokens.
-    empty = F.array().cast("array<struct<place:int,role:string,text:string,tokens:bigint,"
-                           "upto:bigint,system:bigint>>")
-    is_system = F.col("listed")[0]["role"] == "system"
-    system = F.when(is_system, F.col("listed")[0]["tokens"]).otherwise(0)
-    summed = F.aggregate("listed", empty, lambda done, t: F.concat(done, F.array(F.struct(
-        (F.size(done) + 1).alias("place"), t["role"].alias("role"), t["text"].alias("text"),
-        t["tokens"].alias("tokens"),
-        (F.coalesce(F.try_element_at(done, F.lit(-1))["upto"], F.lit(0)) + t["tokens"]).alias("upto"),
-        system.cast("long").alias("system")))))
-    turns = listed.select("conv_id", is_system.alias("has_system"), summed.alias("turns"))
-    cut = turns.withColumn("firsts", _windows(F.col("turns"), budget, history))
-    each = cut.select("conv_id", "has_system", "turns", "firsts",
-                      F.posexplode("firsts").alias("window", "first"))
-
-    last = F.coalesce(F.try_element_at("firsts", F.col("window") + 2) - 1, F.size("turns"))
-    before = F.element_at("turns", F.col("first"))["upto"] - F.element_at("turns", F.col("first"))["tokens"]
-
-    def shown(t: Column) -> Column:
-        new = t["place"].between(F.col("first"), F.col("last"))
-        repeated = (t["place"] < F.col("first")) & (before - t["upto"] + t["tokens"] <= history)
-        return new | repeated | (F.col("has_system") & (t["place"] == 1))
-
-    def write(done: Column, t: Column) -> Column:
-        head = F.concat(F.lit("<|"), F.url_encode(t["role"]), F.lit("|>"))
-        body = escape(t["text"])
-        learnt = (t["role"] == "assistant") & (t["place"] >= F.col("first"))
+    text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
+    size = F.col(tokens) if tokens else F.octet_length(F.concat(_head(role), escape(text), F.lit(END)))
+    turn = F.struct(F.col("turn"), role.alias("role"), text.alias("text"),
+                    F.greatest(size, F.lit(1)).cast("long").alias("tokens"))
+    turns = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    cut = turns.withColumn("firsts", _firsts(F.col("turns"), budget, history))
+
+    # Each window takes only its own turns along, and those that may be its history.
+    has_system = F.element_at("turns", 1)["role"] == "system"
+
+    def span(first: Column, window: Column) -> Column:
+        end = F.coalesce(F.get("firsts", window + 1), F.size("turns") + 1)
+        begin = F.greatest(first - history, F.when(has_system, 2).otherwise(1))
+        return F.struct(
+            window.alias("window"), F.slice("turns", first, end - first).alias("new"),
+            F.slice("turns", begin, F.greatest(first - begin, F.lit(0))).alias("before"),
+            F.slice("turns", 1, F.when(has_system & (first > 1), 1).otherwise(0)).alias("system"))
+
+    each = cut.select("conv_id", F.explode(F.transform("firsts", span)).alias("w")).select("conv_id", "w.*")
+    n_before = _fitting(F.col("before"), history)
+    context = F.concat("system", F.slice("before", F.size("before") - F.col("n_before") + 1, F.col("n_before")))
+
+    def write(done: Column, t: Column, learns: bool) -> Column:
+        head, body = _head(t["role"]), escape(t["text"])
         span = F.struct((done["length"] + F.char_length(head)).cast("int").alias("start"),
                         F.char_length(body).cast("int").alias("length"))
+        learnt = F.lit(learns) & (t["role"] == "assistant")
         return F.struct(
             F.concat(done["parts"], F.array(F.concat(head, body, F.lit(END)))).alias("parts"),
             (done["length"] + F.char_length(head) + F.char_length(body) + len(END)).cast("int").alias("length"),
@@ -107,11 +117,11 @@ def format_conversations(conversations: DataFrame, budget: int = 2048, history:
 
     nothing = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("length"),
                        F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-    return (each.withColumn("last", last).withColumn("shown", F.filter("turns", shown))
-            .withColumn("written", F.aggregate("shown", nothing, write))
+    return (each.withColumn("n_before", n_before).withColumn("context", context)
+            .withColumn("repeated", F.aggregate("context", nothing, lambda done, t: write(done, t, False)))
+            .withColumn("written", F.aggregate("new", F.col("repeated"), lambda done, t: write(done, t, True)))
             .select("conv_id", "window", F.array_join("written.parts", "").alias("formatted"),
-                    F.size(F.filter("shown", lambda t: t["place"] < F.col("first"))).alias("n_context"),
-                    F.col("written.spans").alias("loss_spans")))
+                    F.size("context").alias("n_context"), F.col("written.spans").alias("loss_spans")))
 
 
 def read_windows(windows: DataFrame) -> DataFrame:

@@ -29,7 +29,6 @@ VERSION = b"WARC/1.1\r\n"
 END = b"\r\n\r\n"
 PAGE_URN = "urn:page:"
 CHUNK = 1 << 20
-MAX_HEADER = 1 << 20  # a longer header block is taken for damage
 PRINTABLE = "".join(map(chr, range(0x21, 0x7F)))
 
 
@@ -72,9 +71,10 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"),
                         F.sha1(payload).alias("digest"))
-    holders = (rows.where(F.octet_length("payload") >= min_revisit_bytes)
-               .groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
+    # Stored before the pages join it, so that Spark can split those of a very common payload.
+    holders = staged(rows.where(F.octet_length("payload") >= min_revisit_bytes)
+                     .groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
+                     .where("n > 1").drop("n"), f"{folder}/holders")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batch = next(batches, None)
@@ -156,12 +156,10 @@ def _member(file, start: int) -> tuple[bytes, int]:
 
 def _plain(file, start: int) -> tuple[bytes, int]:
     """The uncompressed record at ``start`` by its stated length, and where it ends."""
+    body = _find(file, END, start) - start + len(END)
     file.seek(start)
-    head = file.read(CHUNK >> 4)
-    while END not in head and len(head) < MAX_HEADER and (more := file.read(CHUNK >> 4)):
-        head += more
-    body = head.find(END) + len(END)
-    length = re.search(rb"\r\ncontent-length:\s*(\d+)\s*\r\n", head[:body], re.IGNORECASE)
+    head = file.read(body)
+    length = re.search(rb"\r\ncontent-length:\s*(\d+)\s*\r\n", head, re.IGNORECASE)
     if not head.startswith(b"WARC/") or not length:
         raise ValueError("no version line")
     end = start + body + int(length[1]) + len(END)
