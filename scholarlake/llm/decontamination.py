@@ -144,7 +144,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
             .groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched_words")))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark passage; null ids stay."""
-    found = find_contamination(documents, benchmark).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "anti").select(documents.columns)
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, least: int = 8) -> DataFrame:
+    """``documents`` without those that hold ``least`` or more words of a benchmark passage.
+
+    Shorter items, such as a single name, are found in many innocent texts.
+    Each row is judged by its own text, whatever its id.
+    """
+    keyed = documents.select(F.struct("doc_id", F.xxhash64("text")).alias("doc_id"), "text")
+    found = (find_contamination(keyed, benchmark).where(F.col("matched_words") >= least)
+             .select(F.col("doc_id").alias("found")).distinct())
+    own = F.struct(documents["doc_id"], F.xxhash64(documents["text"]))
+    return documents.join(found, own == found["found"], "anti")

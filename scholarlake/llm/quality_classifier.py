@@ -20,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scholarlake.llm.sampling import hashed_sample
-from scholarlake.llm.shingles import blocks, distinct, shingle_sets, word_hashes
+from scholarlake.llm.shingles import WIDTH, blocks, distinct, shingle_sets, word_hashes
 
 BEGINNINGS = (None, 7, 5)  # whole words, and their first bytes
 PER_KIND = 1 << 17  # features for each of these
@@ -53,16 +54,16 @@ def features(marks: np.ndarray) -> np.ndarray:
                     + (marks & np.uint64(3)).astype("i4") * PER_KIND)
 
 
-def _map_texts(documents: DataFrame, keep: list[str], new: str, kind: str, compute) -> DataFrame:
+def _map_texts(documents: DataFrame, keep: list[str], new: str, kind: T.DataType, compute) -> DataFrame:
     """``keep`` columns of ``documents`` and the column ``compute`` makes of the texts."""
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*keep).schema]
+    schema = T.StructType([*documents.select(*keep).schema, T.StructField(new, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = compute(batch.column("text"))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), made], [*keep, new])
 
-    return documents.select(*keep, "text").mapInArrow(run, ", ".join([*fields, f"{new} {kind}"]))
+    return documents.select(*keep, "text").mapInArrow(run, schema)
 
 
 def _tally(table: tuple[np.ndarray, np.ndarray], found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +107,7 @@ def abusive_marks(documents: DataFrame, labels: DataFrame, n_documents: int = 20
     return np.sort(np.array([*(row["mark"] for row in found), -1], "i8").view("u8"))
 
 
-def repetition(text: str, words: list[str]) -> list[bool]:
+def repetition(words: list[str], n_shingles: int) -> list[bool]:
     """Whether a text has few distinct words, and few distinct word pairs.
 
     Any long text uses its words again, so both are counted within stretches
@@ -118,19 +119,19 @@ def repetition(text: str, words: list[str]) -> list[bool]:
     parts = [words[i:i + STRETCH] for i in range(0, n, STRETCH)]
     few_words = sum(len(set(part)) for part in parts) < 0.3 * n > 6
     few_pairs = sum(len(set(zip(part, part[1:]))) for part in parts) < 0.5 * n > 10
-    returning = n > STRETCH and len(next(shingle_sets(pa.array([text])))) < 0.6 * n
+    returning = n_shingles < 0.6 * (n - WIDTH + 1)
     return [few_words or returning, few_pairs or returning]
 
 
-def votes(text: str, found: np.ndarray, abusive: np.ndarray) -> int:
-    """Bits of the labellers that find fault with a text, whose marks are ``found``."""
+def votes(text: str, found: np.ndarray, n_shingles: int, abusive: np.ndarray) -> int:
+    """Bits of the labellers that find fault with a text, given its marks ``found`` and distinct shingles."""
     known = found[abusive[np.searchsorted(abusive, found)] == found]
     hits = np.bincount((known & np.uint64(3)).astype("i8"), minlength=len(BEGINNINGS))
     bits = [*(hits > 0), hits.max() > 1]
     words, lines = text.split(), [x for x in text.split("\n") if x.strip()]
     n = len(words)
     bits += [sum(map(text.count, "#*$%&|<>!")) > 0.2 * n, len(ODD_ENDING.findall(text)) > 0.5 * n > 5,
-             text.upper() == text and n >= 5, *repetition(text, words), len(set(lines)) < 0.7 * len(lines)]
+             text.upper() == text and n >= 5, *repetition(words, n_shingles), len(set(lines)) < 0.7 * len(lines)]
     return sum(1 << k for k, bit in enumerate(bits) if bit)
 
 
@@ -185,27 +186,20 @@ class Scorer:
         return self
 
 
-def classify_quality(documents: DataFrame, labels: DataFrame, n_documents: int = 20_000,
-                     threshold: float = 0.5) -> DataFrame:
-    """Judge every row of ``documents`` (doc_id, text): ``fault`` (a probability) and ``kept``.
-
-    The labellers' accuracies come from the votes on all documents; the
-    scorer is fitted on a sample of ``n_documents``. ``labels`` (doc_id,
-    toxic) may lack rows or hold nulls; without toxic ones the abuse
-    labellers stay silent. Null and empty texts show no fault and are kept;
-    repeated ids are judged row by row.
-    """
+def _judge(documents: DataFrame, labels: DataFrame, keep: str, n_documents: int) -> DataFrame:
+    """Column ``keep`` of ``documents`` and each text's ``fault``, the chance that it is abusive or junk."""
     abusive = abusive_marks(documents, labels, n_documents)
 
     def voted(texts: pa.Array) -> list[tuple[np.ndarray, int]]:
-        return [(features(m), votes(t or "", m, abusive)) for m, t in zip(word_marks(texts), texts.to_pylist())]
+        return [(features(m), votes(t or "", m, len(s), abusive))
+                for m, s, t in zip(word_marks(texts), shingle_sets(texts), texts.to_pylist())]
 
     def votes_only(texts: pa.Array) -> pa.Array:
         return pa.array([v for _, v in voted(texts)], pa.int32())
 
     # At most a row for each combination of votes.
     counts = {r["vote"]: r["count"] for r in
-              _map_texts(documents, [], "vote", "int", votes_only).groupBy("vote").count().collect()}
+              _map_texts(documents, [], "vote", T.IntegerType(), votes_only).groupBy("vote").count().collect()}
     scorer = Scorer()
     if counts:
         beliefs = [posteriors(counts, [LABELLERS.index(name) for name in fault]) for fault in FAULTS]
@@ -226,10 +220,25 @@ def classify_quality(documents: DataFrame, labels: DataFrame, n_documents: int =
     def judge(texts: pa.Array) -> pa.Array:
         return pa.array([model.value.probability(f, v) if len(f) else 0.0 for f, v in voted(texts)], pa.float64())
 
-    return _map_texts(documents, ["doc_id"], "fault", "double", judge).withColumn("kept", F.col("fault") < threshold)
+    return _map_texts(documents, [keep], "fault", T.DoubleType(), judge)
+
+
+def classify_quality(documents: DataFrame, labels: DataFrame, n_documents: int = 20_000,
+                     threshold: float = 0.5) -> DataFrame:
+    """Judge every row of ``documents`` (doc_id, text): ``fault`` (a probability) and ``kept``.
+
+    The labellers' accuracies come from the votes on all documents; the
+    scorer is fitted on a sample of ``n_documents``. ``labels`` (doc_id,
+    toxic) may lack rows or hold nulls; without toxic ones the abuse
+    labellers stay silent. Null and empty texts show no fault and are kept;
+    repeated ids are judged row by row.
+    """
+    judged = _judge(documents, labels, "doc_id", n_documents)
+    return judged.withColumn("kept", F.col("fault") < threshold)
 
 
-def drop_faulty(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those that the classifier rejects; rows without an id stay."""
-    rejected = classify_quality(documents, labels).where("NOT kept").select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "anti").select(documents.columns)
+def drop_faulty(documents: DataFrame, labels: DataFrame, n_documents: int = 20_000,
+                threshold: float = 0.5) -> DataFrame:
+    """``documents`` without the rows that the classifier rejects, each judged by its own text."""
+    whole = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    return _judge(whole, labels, "row", n_documents).where(F.col("fault") < threshold).select("row.*")

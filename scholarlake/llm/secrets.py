@@ -134,3 +134,12 @@ def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     rest = F.aggregate(spans, start, step, lambda s: F.concat(
         s["done"], F.substring(text, s["at"] + 1, F.char_length(text))))
     return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
+def redact_documents(documents: DataFrame, model: RandomnessModel | None = None) -> DataFrame:
+    """``documents`` with every secret blanked out; ``n_chars``, if there, counts the new text."""
+    model = model or train(documents)
+    found = documents.select(F.struct("*").alias("row"), secret_spans(F.col("text"), model).alias("spans"))
+    clean = found.select("row", redact(F.col("row.text"), F.col("spans")).alias("clean"))
+    made = {"text": F.col("clean"), "n_chars": F.char_length("clean").cast("long")}
+    return clean.select([made.get(c, F.col("row")[c]).alias(c) for c in documents.columns])
