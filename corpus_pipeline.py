@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scholarlake.llm import decontamination, near_duplicates, packing, quality_classifier, secrets
 from scholarlake.llm.storage import staged
@@ -35,9 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out credentials; all documents stay."""
-    found = docs.withColumn("_spans", secrets.secret_spans(F.col("text"), secrets.train(docs)))
-    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("_spans")))
-    return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return secrets.redact_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
