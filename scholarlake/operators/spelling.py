@@ -52,12 +52,17 @@ def standardise_values(tables: Mapping[str, DataFrame], out_dir: str) -> DataFra
     New versions go to ``out_dir/tables/<name>``, the list of replaced values
     to ``out_dir/replaced/<name>``. The given tables stay as they are.
     """
+    # Few values need another spelling, so each is worked out once and joined back.
+    variants = materialize_many({
+        name: tables[name].select(F.col(column).alias("old_value")).distinct()
+        .withColumn("new_value", standardised("old_value", spellings)).where("old_value <> new_value")
+        for name, (column, spellings) in STANDARD.items()}, f"{out_dir}/variants")
     new, replaced = {}, {}
-    for name, (column, spellings) in STANDARD.items():
-        new[name] = tables[name].withColumn(column, standardised(column, spellings))
-        pairs = tables[name].select(
+    for name, (column, _) in STANDARD.items():
+        found = tables[name].join(variants[name], F.col(column) == F.col("old_value"), "left")
+        new[name] = found.withColumn(column, F.coalesce("new_value", column)).select(tables[name].columns)
+        replaced[name] = found.where("new_value IS NOT NULL").select(
             F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.col(KEYS[name]).alias("row_id"),
-            F.col(column).alias("old_value"), standardised(column, spellings).alias("new_value"))
-        replaced[name] = pairs.where("old_value <> new_value")
+            "old_value", "new_value")
     materialize_many(new, f"{out_dir}/tables")
     return reduce(DataFrame.union, materialize_many(replaced, f"{out_dir}/replaced").values())

@@ -11,10 +11,10 @@ from scholarlake.operators.components import connected_components
 from scholarlake.sources.tables import Portfolio
 
 
-def _coauthors(p: Portfolio) -> DataFrame:
-    """(researcher_id, other_id, publication_id) for both orders of every joint authorship."""
-    other = p.authorships.withColumnRenamed("researcher_id", "other_id")
-    return p.authorships.join(other, "publication_id").where("researcher_id <> other_id")
+def _joint_work(p: Portfolio) -> DataFrame:
+    """(a, b, n) for every two researchers a < b with n common publications."""
+    first, second = (p.authorships.withColumnRenamed("researcher_id", c) for c in "ab")
+    return first.join(second, "publication_id").where("a < b").groupBy("a", "b").agg(F.count("*").alias("n"))
 
 
 def researcher_profiles(p: Portfolio) -> DataFrame:
@@ -25,6 +25,7 @@ def researcher_profiles(p: Portfolio) -> DataFrame:
     row are ignored. Idle people have zeros and a null mean score.
     """
     known = p.project.select("project_id")
+    each = F.explode(F.array("a", "b")).alias("researcher_id")
     scored = p.evaluations.join(known, "project_id", "left_semi")
     hours = p.enrolments.join(p.sci_event.select("event_id", "event_hours"), "event_id")
 
@@ -35,7 +36,7 @@ def researcher_profiles(p: Portfolio) -> DataFrame:
         per_researcher(p.memberships, project_count=F.count("*")),
         per_researcher(p.lab_links, lab_count=F.count("*")),
         per_researcher(p.authorships, publication_count=F.count("*")),
-        per_researcher(_coauthors(p), coauthor_count=F.count_distinct("other_id")),
+        per_researcher(_joint_work(p).select(each), coauthor_count=F.count("*")),
         per_researcher(hours, event_hours=F.sum("event_hours")),
         per_researcher(p.report.join(known, "project_id", "left_semi"), report_count=F.count("*")),
         per_researcher(scored, evaluation_count=F.count("*"), avg_score=F.avg("score")),
@@ -51,9 +52,7 @@ def collaboration_groups(p: Portfolio, work_dir: str, joint: int = 2) -> DataFra
     A group holds everyone whom ties connect, directly or through others, and
     is named by its lowest researcher_id. People without a tie are absent.
     """
-    ties = (_coauthors(p).where("researcher_id < other_id").groupBy("researcher_id", "other_id")
-            .agg(F.count("*").alias("n")).where(F.col("n") >= joint)
-            .select(F.col("researcher_id").alias("a"), F.col("other_id").alias("b")))
+    ties = _joint_work(p).where(F.col("n") >= joint).select("a", "b")
     found = connected_components(ties, work_dir)
     sizes = found.groupBy("component").agg(F.count("*").alias("group_size"))
     return found.join(sizes, "component").select(
