@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ MARKUP = ("symbols", "odd-endings", "shouting")
 REPETITION = ("few-words", "few-pairs", "repeated-lines")
 FAULTS = (ABUSE, MARKUP, REPETITION)  # labellers of one fault overlap
 LABELLERS = ABUSE + MARKUP + REPETITION  # each sets one bit of a vote
+PART = 512  # texts judged at once
 STRETCH = 500  # words among which repetition is measured
 
 ODD_ENDING = re.compile(r"[^\w\s](?!\S)")  # words that end in a mark, or are one
@@ -54,14 +55,21 @@ def features(marks: np.ndarray) -> np.ndarray:
                     + (marks & np.uint64(3)).astype("i4") * PER_KIND)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows a few at a time, as what is worked out of a text takes more room than the text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PART):
+            yield batch.slice(start, PART)
+
+
 def _map_texts(documents: DataFrame, keep: list[str], new: str, kind: T.DataType, compute) -> DataFrame:
     """``keep`` columns of ``documents`` and the column ``compute`` makes of the texts."""
     schema = T.StructType([*documents.select(*keep).schema, T.StructField(new, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = compute(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), made], [*keep, new])
+        for part in _parts(batches):
+            made = compute(part.column("text"))
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), made], [*keep, new])
 
     return documents.select(*keep, "text").mapInArrow(run, schema)
 
@@ -186,8 +194,8 @@ class Scorer:
         return self
 
 
-def _judge(documents: DataFrame, labels: DataFrame, keep: str, n_documents: int) -> DataFrame:
-    """Column ``keep`` of ``documents`` and each text's ``fault``, the chance that it is abusive or junk."""
+def _fitted(documents: DataFrame, labels: DataFrame, n_documents: int) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives each text's chance to be abusive or junk."""
     abusive = abusive_marks(documents, labels, n_documents)
 
     def voted(texts: pa.Array) -> list[tuple[np.ndarray, int]]:
@@ -206,7 +214,7 @@ def _judge(documents: DataFrame, labels: DataFrame, keep: str, n_documents: int)
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = [(f, v, 1 - math.prod(1 - belief[v] for belief in beliefs))
-                    for batch in batches for f, v in voted(batch.column("text"))]
+                    for part in _parts(batches) for f, v in voted(part.column("text"))]
             fitted = Scorer().fit(rows)
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary())
                                               for x in (fitted.weights, fitted.bits)], ["weights", "bits"])
@@ -217,10 +225,10 @@ def _judge(documents: DataFrame, labels: DataFrame, keep: str, n_documents: int)
         scorer.weights, scorer.bits = (np.frombuffer(x, "f4") for x in fitted)
     model = documents.sparkSession.sparkContext.broadcast(scorer)  # of fixed size
 
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.array([model.value.probability(f, v) if len(f) else 0.0 for f, v in voted(texts)], pa.float64())
+    def judge(texts: pa.Array) -> np.ndarray:
+        return np.array([model.value.probability(f, v) if len(f) else 0.0 for f, v in voted(texts)])
 
-    return _map_texts(documents, [keep], "fault", T.DoubleType(), judge)
+    return judge
 
 
 def classify_quality(documents: DataFrame, labels: DataFrame, n_documents: int = 20_000,
@@ -233,12 +241,18 @@ def classify_quality(documents: DataFrame, labels: DataFrame, n_documents: int =
     labellers stay silent. Null and empty texts show no fault and are kept;
     repeated ids are judged row by row.
     """
-    judged = _judge(documents, labels, "doc_id", n_documents)
+    judge = _fitted(documents, labels, n_documents)
+    judged = _map_texts(documents, ["doc_id"], "fault", T.DoubleType(), lambda texts: pa.array(judge(texts)))
     return judged.withColumn("kept", F.col("fault") < threshold)
 
 
 def drop_faulty(documents: DataFrame, labels: DataFrame, n_documents: int = 20_000,
                 threshold: float = 0.5) -> DataFrame:
     """``documents`` without the rows that the classifier rejects, each judged by its own text."""
-    whole = documents.select("doc_id", "text", F.struct("*").alias("row"))
-    return _judge(whole, labels, "row", n_documents).where(F.col("fault") < threshold).select("row.*")
+    judge = _fitted(documents, labels, n_documents)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            yield part.filter(pa.array(judge(part.column("text")) < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
