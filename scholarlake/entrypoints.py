@@ -37,6 +37,7 @@ from scholarlake.schema import DATA_TABLES, LENGTH_LIMITS
 from scholarlake.session import new_run_dir
 from scholarlake.sources import clustered as K
 from scholarlake.sources import tables as T
+from scholarlake.sources.manifest import TableStore
 from scholarlake.sources.store import materialize
 from scholarlake.sources.tables import Portfolio
 from scholarlake.streaming import headcount as SH
@@ -273,27 +274,30 @@ def load_research_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _change_job(spark: SparkSession, folder: str, name: str, job, refreshed) -> DataFrame:
+    """Run ``job`` in a new store that begins with the tables under ``folder``, where they are."""
     tables = T.read_tables(spark, folder)
-    return runs.run_change_job(tables, job, refreshed, new_run_dir(spark, name))
+    paths = {table: T.resolve_table_path(spark, folder, table) for table, _ in tables.items()}
+    store = TableStore(spark, new_run_dir(spark, name)).add("given tables", paths)
+    return runs.run_change_job(store, tables["change_request"], job, "requests", refreshed)
 
 
 def register_researchers(spark: SparkSession, folder: str) -> DataFrame:
-    return _change_job(spark, folder, "register_researchers", C.register_researchers,
+    return _change_job(spark, folder, "register_researchers", C.registrations,
                        runs.REFRESHED["register"])
 
 
 def enrol_in_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _change_job(spark, folder, "enrol_in_events", C.enrol_in_events,
+    return _change_job(spark, folder, "enrol_in_events", C.enrolments,
                        runs.REFRESHED["enrol"])
 
 
 def discontinue_projects(spark: SparkSession, folder: str) -> DataFrame:
-    return _change_job(spark, folder, "discontinue_projects", C.discontinue_projects,
+    return _change_job(spark, folder, "discontinue_projects", C.discontinuations,
                        runs.REFRESHED["discontinue"])
 
 
 def apply_change_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return _change_job(spark, folder, "apply_change_requests", C.apply_change_requests,
+    return _change_job(spark, folder, "apply_change_requests", C.whole_log,
                        runs.REFRESHED["apply"])
 
 
