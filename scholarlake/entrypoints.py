@@ -380,7 +380,7 @@ def stream_enrolment_requests(spark: SparkSession, folder: str, root: str | None
     query = SR.stream_enrolment_requests(spark, T.read_tables(spark, folder),
                                          T.stream_path(folder, "change_request"), work)
     query.awaitTermination()
-    return SR.current_outcomes(spark, work)
+    return SR.current_outcomes(spark, work).drop("kind")
 
 
 def stream_change_requests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

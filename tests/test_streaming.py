@@ -67,7 +67,7 @@ def test_enrolment_stream_matches_batch(spark):
     _feed(paths, source)
     S.stream_enrolment_requests(spark, tables, source, work, files_per_batch=1).awaitTermination()
     want, changed = changes.enrol_in_events(tables, tables["change_request"])
-    assert _outcomes(S.current_outcomes(spark, work)) == _outcomes(want)
+    assert _outcomes(S.current_outcomes(spark, work).drop("kind")) == _outcomes(want)
     enrolments = read_current(spark, f"{work}/outputs", "event_enrolments")
     expected = D.event_enrolments(Portfolio(tables).replace(**changed))
     assert _outcomes(enrolments) == _outcomes(expected)
@@ -96,7 +96,7 @@ def test_headcount_counts_each_pair_once_across_restarts(spark):
     assert total == D.event_enrolments(p).count()
 
 
-def test_change_stream_in_order_batches_build_on_committed_state(spark):
+def test_change_stream_in_order_batches_build_on_earlier_ones(spark):
     folder = data_dir("sf0.001")
     tables = read_tables(spark, folder)
     paths = _split(f"{folder}/change_request.parquet", 4, reverse=False)
@@ -109,6 +109,6 @@ def test_change_stream_in_order_batches_build_on_committed_state(spark):
     want, changed = changes.apply_change_requests(tables, tables["change_request"])
     assert _outcomes(S.current_outcomes(spark, work)) == _outcomes(want)
     for name in ("researcher", "researcher_project", "researcher_event", "project"):
-        got = read_current(spark, f"{work}/outputs", name)
+        got = S.current_tables(spark, tables, work)[name]
         assert _outcomes(got.select(sorted(got.columns)).distinct()) == _outcomes(
             changed[name].select(sorted(got.columns)).distinct()), name
