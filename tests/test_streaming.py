@@ -7,13 +7,17 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from scholarlake.operators import changes
 from scholarlake.plans import dashboards as D
+from scholarlake.sources.manifest import TableStore
 from scholarlake.sources.store import read_current
 from scholarlake.sources.tables import Portfolio, read_tables
 from scholarlake.streaming import headcount as H
 from scholarlake.streaming import requests as S
+from tests import builders as B
 from tests.conftest import data_dir
 
 
@@ -112,3 +116,53 @@ def test_change_stream_in_order_batches_build_on_earlier_ones(spark):
         got = S.current_tables(spark, tables, work)[name]
         assert _outcomes(got.select(sorted(got.columns)).distinct()) == _outcomes(
             changed[name].select(sorted(got.columns)).distinct()), name
+
+
+def test_late_requests_change_only_what_depends_on_them(spark, monkeypatch):
+    # People, addresses and requests are made up for the test.
+    tables = B.tables(spark, lab=[B.lab(1, "Optics", "Physics")], project=[B.project(1, "P"), B.project(2, "Q")],
+                      researcher=[B.researcher(1, "Ana", [1])], sci_event=[B.event(1, "X", 2), B.event(2, "Y", 2)])
+
+    def register(seq, email, project=1):
+        return {"request_seq": seq, "kind": "register", "researcher_name": email, "email": email,
+                "degree": "Mestrado", "workload_hours": 20, "project_id": project, "lab_id": 1}
+
+    def enrol(seq, researcher, event):
+        return {"request_seq": seq, "kind": "enrol", "researcher_id": researcher, "event_id": event}
+
+    first = [register(3, "x"), register(4, "y", 2), register(5, "y"), enrol(6, 3, 1), enrol(7, 4, 1),
+             register(8, "z"), enrol(10, 1, 2), *(enrol(seq, 99, 1) for seq in range(11, 40))]
+    late = [register(0, "w"), {"request_seq": 1, "kind": "discontinue", "project_id": 2}, register(2, "x"),
+            enrol(9, 1, 2)]
+    source, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")
+
+    def arrive(name, requests):
+        pq.write_table(B.frame(spark, "change_request", requests).toArrow(), f"{source}/{name}.parquet")
+        S.stream_change_requests(spark, tables, source, work).awaitTermination()
+
+    def refused():
+        rows = S.current_outcomes(spark, work).where("request_seq <= 10").collect()
+        return {r.request_seq: r.reason for r in rows if not r.accepted}
+
+    arrive("first", first)
+    assert refused() == {5: "email", 7: "unknown"}
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TableStore, "add", stopped)
+        arrive("late", late)
+    assert refused() == {5: "email", 7: "unknown"}
+    S.stream_change_requests(spark, tables, source, work).awaitTermination()
+    # Researchers w, x, y and z now have ids 2 to 5, so request 7 finds number 4.
+    assert refused() == {3: "email", 4: "project", 10: "enrolled"}
+    written = spark.read.parquet(f"{work}/batches/{1:0{S.BATCH_DIGITS}}/{S.DECIDED}")
+    assert sorted(r.request_seq for r in written.collect()) == [0, 1, 2, 3, 4, 5, 7, 9, 10]
+
+    want, changed = changes.apply_change_requests(tables, B.frame(spark, "change_request", first + late))
+    assert _outcomes(S.current_outcomes(spark, work)) == _outcomes(want)
+    now = S.current_tables(spark, tables, work)
+    for name in changed:
+        assert sorted(map(str, now[name].collect())) == sorted(map(str, changed[name].collect())), name
+    assert [r.email for r in now["researcher"].orderBy("researcher_id").collect()][1:] == ["w", "x", "y", "z"]
