@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from scholarlake.operators.requests import judge_registrations
 from scholarlake.plans import analyses, dashboards
 from scholarlake.sources.tables import Portfolio
-from tests.builders import funder, portfolio, project, publication, researcher
+from tests.builders import funder, portfolio, project, publication, researcher, tables
 from tests.conftest import data_dir
 
 ANALYSES = [n for n in dir(analyses) if not n.startswith("_") and callable(getattr(analyses, n))
@@ -70,3 +71,10 @@ def test_prolific_author_with_many_funders_makes_no_row_per_paper_and_funder(spa
         (f"F{i:03}", 500) for i in range(100)}
     joined = _joined_rows(df._jdf.queryExecution().executedPlan())
     assert 0 < max(joined) < 5000
+
+
+def test_registrations_are_flagged_once_for_first_claims_and_outcomes(spark):
+    t = tables(spark)
+    plan = _plan(judge_registrations(t["change_request"], t["researcher"], t["project"], t["lab"]))
+    # What remains to be planned is the join of stored flags with the first claims.
+    assert plan.count("Join") <= 1
