@@ -7,6 +7,7 @@ Nothing is cut, rounded or turned into a null. References aren't judged.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scholarlake.schema import DATA_TABLES, LENGTH_LIMITS, LINKS, SCHEMAS
-from scholarlake.sources.store import materialize, materialize_many
+from scholarlake.sources.store import materialize, materialize_many, remove_own_folder
 from scholarlake.sources.text_export import read_export, typed
 
 # Columns of the relations in an export: links are tables of their own there, not lists.
@@ -26,13 +27,30 @@ EXPORTED: dict[str, T.StructType] = {
 }
 
 
+def _typed(field: T.StructField) -> str:
+    """The name of the typed value beside a column of text."""
+    return f"typed_{field.name}"
+
+
+def _parsed(rows: DataFrame, table: str) -> DataFrame:
+    """The typed values of text rows, their problems, and the lines that have some."""
+    fields = EXPORTED[table].fields
+    return (rows.withColumns({_typed(f): typed(F.col(f.name), f.dataType) for f in fields})
+            .withColumn("problems", _problems(table))
+            .select(*[F.col(_typed(f)).alias(f.name) for f in fields], "problems",
+                    F.when(F.size("problems") > 0, F.col("line")).alias("line")))
+
+
 def _problems(table: str) -> Column:
-    """The columns of a text row that hold unfit values, with these."""
+    """The columns of a text row that hold unfit values, with these.
+
+    Beside each column stands its typed value, see ``_typed``.
+    """
     limits = LENGTH_LIMITS.get(table, {})
 
     def unfit(field: T.StructField) -> Column:
         value = F.col(field.name)
-        wrong = value.isNotNull() & typed(value, field.dataType).isNull()
+        wrong = value.isNotNull() & F.col(_typed(field)).isNull()
         return wrong | (F.char_length(value) > limits[field.name]) if field.name in limits else wrong
 
     found = [F.when(~F.col("fits"), F.struct(F.lit(None).cast("string").alias("column_name"),
@@ -49,16 +67,20 @@ def import_text_export(spark: SparkSession, export_dir: str, out_dir: str) -> Da
     value of each unfit value, and the line. A line with too few or too many
     values has a null column_name. Returns what was loaded, see ``describe``.
     """
-    loaded, refused = {}, []
-    for table, schema in EXPORTED.items():
-        rows = read_export(spark, f"{export_dir.rstrip('/')}/{table}", schema.names).withColumn(
-            "problems", _problems(table))
-        loaded[table] = rows.where(F.size("problems") == 0).select(
-            [typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
-        refused.append(rows.select(F.lit(table).alias("table_name"), F.explode("problems").alias("p"), "line")
-                       .select("table_name", "p.column_name", "p.value", "line"))
-    stored = materialize_many(loaded, f"{out_dir.rstrip('/')}/tables")
-    materialize(reduce(DataFrame.unionByName, refused), f"{out_dir.rstrip('/')}/quarantine")
+    out = out_dir.rstrip("/")
+    # Stored between, so that each line is parsed once. A filter on the parsed
+    # values would parse them anew for every condition.
+    staging = f"{out}/parsed-{uuid.uuid4().hex}"
+    parsed = materialize_many({
+        table: _parsed(read_export(spark, f"{export_dir.rstrip('/')}/{table}", schema.names), table)
+        for table, schema in EXPORTED.items()}, staging)
+    loaded = {table: rows.where(F.size("problems") == 0).select(EXPORTED[table].names)
+              for table, rows in parsed.items()}
+    refused = [rows.select(F.lit(table).alias("table_name"), F.explode("problems").alias("p"), "line")
+               .select("table_name", "p.column_name", "p.value", "line") for table, rows in parsed.items()]
+    stored = materialize_many(loaded, f"{out}/tables")
+    materialize(reduce(DataFrame.unionByName, refused), f"{out}/quarantine")
+    remove_own_folder(spark, staging)
     return reduce(DataFrame.unionByName, [describe(df, table) for table, df in stored.items()])
 
 

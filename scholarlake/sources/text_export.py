@@ -33,7 +33,8 @@ def unescaped(text: Column) -> Column:
 
     # What is left between double backslashes can be read letter by letter.
     parts = F.transform(F.split(text, r"\\\\"), plain)
-    return F.when(text != NULL, F.array_join(parts, "\\"))
+    escapes = F.contains(text, F.lit("\\"))
+    return F.when(~escapes, text).when(text != NULL, F.array_join(parts, "\\"))
 
 
 def write_export(df: DataFrame, path: str) -> None:

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from scholarlake.operators import imports
 from scholarlake.operators.imports import EXPORTED, import_text_export
 from scholarlake.sources.text_export import read_export, write_export
 from tests.conftest import normalise
@@ -69,3 +70,23 @@ def test_summary_counts_what_was_loaded(imported):
     assert rows["report", "body"] == (2, 1, 18) and rows["report", "progress"] == (2, 1, 0)
     assert rows["funder", "funder_type"] == (1, 1, 7) and rows["funder", "investment"] == (2, 2, None)
     assert rows["lab", "lab_name"] == (0, 0, 0) and rows["authorship", "researcher_id"] == (0, 0, None)
+
+
+def test_each_line_is_parsed_once(spark, monkeypatch):
+    folder, parsed = tempfile.mkdtemp(prefix="export-"), spark.sparkContext.accumulator(0)
+    for table in EXPORTED:
+        lines = [("1\tFund\t1.00\tPrivado\tS",), ("2\tFund\tx\tPrivado\tS",)] if table == "funder" else []
+        spark.createDataFrame(lines, "value string").write.text(f"{folder}/in/{table}")
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                parsed.add(len(batch))
+                yield batch
+
+        rows = read_export(*args)
+        return rows.mapInPandas(count, rows.schema)
+
+    monkeypatch.setattr(imports, "read_export", counted)
+    import_text_export(spark, f"{folder}/in", f"{folder}/out")
+    assert parsed.value == 2
