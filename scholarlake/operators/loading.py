load_new_delivery: decide each row in one pass

Symptom: To validate a table, load_new_delivery read it up to four times and moved its full rows, report texts included, each time.
Evidence: The count of rows per key was joined back to the rows, which read and deduplicated them anew; each reference of evaluations and reports made all of these decisions once more. With 3.3 million rows given, tasks wrote 652 MB of shuffle and read 825 MB.
Fix: Count the rows per key with a window in the pass that deduplicates them, and look for missing parents from the keys and references alone. Reasons and results stay the same, also for null keys, copies and repeated keys.
Effect: at 1 GB of input CPU 1881 -> 1400 s, shuffle 6.00 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 3.63 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 1435 -> 280 MB; at 6 GB of input CPU 6074 -> 4430 s, shuffle 39.87 -> 22.23 GB, spill 0.03 -> 0.00 GB, read 36.39 -> 20.65 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1141 -> 772 MB; with hot keys, at 1 GB of input CPU 1881 -> 1221 s, shuffle 5.90 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 3.53 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 1435 -> 280 MB.

@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.schema import (
@@ -89,17 +89,17 @@ def _decide_rows(df: DataFrame, table: str, stored: DataFrame | None = None) ->
     # The only shuffle of full rows (report bodies reach 30,000 characters):
     # hash-partitioning by key serves the exact deduplication, the per-key
     # row count and every later join on the key without moving rows again.
+    # A window counts them in the same pass; counts joined back would read
+    # and deduplicate the table once more.
     rows = df.repartition(key).distinct()
-    copies = (rows.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count("*").alias("_holders")))
+    taken = F.count("*").over(Window.partitionBy(key)) > 1
     if stored is not None:
-        held = stored.select(key, F.lit(2).cast("long").alias("_holders")).distinct()
-        copies = copies.unionByName(held).groupBy(key).agg(F.max("_holders").alias("_holders"))
-    decided = (rows.join(copies, key, "left")
-               .withColumn("reason", F.coalesce(
-                   _row_reason(table),
-                   F.when(F.col("_holders") > 1, F.lit("duplicate_key"))))
-               .drop("_holders"))
+        held = stored.select(key).distinct().withColumn("_held", F.lit(True))
+        rows = rows.join(held, key, "left")
+        taken = taken | F.col("_held").isNotNull()
+    decided = (rows.withColumn("reason", F.coalesce(
+                   _row_reason(table), F.when(taken, F.lit("duplicate_key"))))
+               .drop("_held"))
     if table == "researcher":
         holders = decided.where(F.col("reason").isNull() & F.col("email").isNotNull())
         lowest = holders.groupBy("email").agg(F.min("researcher_id").alias("_lowest"))
@@ -135,22 +135,22 @@ def _with_orphans(df: DataFrame, refs, good: dict[str, DataFrame]) -> DataFrame:
     return out.drop(*[f"_ok{i}" for i in range(len(refs))])
 
 
-def _entity_orphans(decided: DataFrame, table: str, refs,
+def _entity_orphans(decided: DataFrame, rows: DataFrame, table: str, refs,
                     good: dict[str, DataFrame]) -> DataFrame:
     """'orphan' for entity rows whose references miss their parents.
 
-    Only a narrow projection (key and references) of the rows still
-    accepted is joined with the parents' ids; rows still accepted have
-    unique keys, so the keys of orphans are joined back to the full rows,
-    which stay where the key partitioning put them.
+    ``decided`` are the ``rows`` of the table with their other reasons. Only
+    the key and references of ``rows`` are joined with the parents' ids, so
+    the decisions aren't made again for it. Rows still accepted share their
+    key with none but exact copies, so the keys of orphans are joined back to
+    the full rows, which stay where the key partitioning put them.
     """
     key = KEYS[table]
-    narrow = decided.where(F.col("reason").isNull()).select(key, *[c for c, _ in refs])
     orphan_keys = None
     for col, parent in refs:
         parent_ids = good[parent].select(F.col(KEYS[parent]).alias(col))
-        bad = (narrow.where(F.col(col).isNotNull()).join(parent_ids, col, "left_anti")
-               .select(key))
+        bad = (rows.select(key, col).where(F.col(col).isNotNull())
+               .join(parent_ids, col, "left_anti").select(key))
         orphan_keys = bad if orphan_keys is None else orphan_keys.unionByName(bad)
     flagged = orphan_keys.distinct().withColumn("_orphan", F.lit(True))
     return (decided.join(flagged, key, "left")
@@ -198,7 +198,7 @@ def decide(tables: Mapping[str, DataFrame], work_dir: str,
     for table in set(PARENTS) & set(stored):
         good[table] = good[table].union(stored[table].select(KEYS[table])).distinct()
     decided.update(materialize_many(
-        {table: _entity_orphans(_decide_rows(tables[table], table, stored.get(table)), table, refs, good)
+        {table: _entity_orphans(_decide_rows(tables[table], table, stored.get(table)), tables[table], table, refs, good)
          for table, refs in CHILD_REFERENCES.items()}, work_dir))
 
     pairs = {}

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
+from scholarlake.operators import loading
 from scholarlake.operators import quality as Q
 from scholarlake.operators.loading import load_research_tables
 from tests.builders import evaluation, lab, project, publication, researcher, tables
@@ -78,6 +81,27 @@ def test_load_rejects_with_first_reason_and_cascades(spark):
     assert again == q
 
 
+def test_rows_are_read_once_to_decide_them(spark):
+    rows = tables(spark)["publication"]
+    for stored in (None, spark.range(1).select(F.col("id").alias("publication_id"))):
+        plan = loading._decide_rows(rows, "publication", stored)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ExistingRDD[publication_id") == 1
+
+
+def test_orphans_among_copies_repeated_keys_and_nulls(spark):
+    t = tables(
+        spark, researcher=[researcher(1, "Ana")], project=[project(1, "P")],
+        evaluation=[evaluation(1, 9, 1, 3), evaluation(1, 9, 1, 3),          # copies of one orphan
+                    evaluation(2, 9, 1, 3), evaluation(2, 1, 1, 3),          # key 2 on two rows, one an orphan
+                    evaluation(3, 1, 9, 3), evaluation(4, 1, None, 3),
+                    evaluation(None, 1, 1, 3), evaluation(None, 9, 1, 4), evaluation(5, 1, 1, 3)])
+    out = tempfile.mkdtemp(prefix="load-")
+    assert sorted(map(tuple, load_research_tables(t, out).collect()), key=repr) == sorted([
+        ("evaluation", 1, None, "orphan"), ("evaluation", 2, None, "duplicate_key"), ("evaluation", 3, None, "orphan"),
+        ("evaluation", 4, None, "required"), ("evaluation", None, None, "required")], key=repr)
+    assert [r.evaluation_id for r in spark.read.parquet(f"{out}/clean/evaluation").collect()] == [5]
+
+
 def test_type_check_finds_values_that_do_not_fit(spark):
     # Made-up incoming batch with text-typed columns, as a front-end export delivers it.
     batch = spark.createDataFrame(
