@@ -87,10 +87,12 @@ def import_text_export(spark: SparkSession, export_dir: str, out_dir: str) -> Da
 def describe(df: DataFrame, table: str) -> DataFrame:
     """Per column: its non-null values, distinct ones, and the characters of text.
 
-    Values are told apart by their MD5, so long texts aren't moved to count them.
+    Texts are told apart by their MD5, so long ones aren't moved to count them.
+    Other values are shorter than that and stay as they are.
     """
     cells = F.array(*[F.struct(
-        F.lit(i).alias("i"), F.md5(F.col(f.name).cast("string")).alias("digest"),
+        F.lit(i).alias("i"),
+        (F.md5(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).cast("string")).alias("digest"),
         F.char_length(f.name).cast("long").alias("chars") if isinstance(f.dataType, T.StringType)
         else F.lit(None).cast("long").alias("chars")) for i, f in enumerate(df.schema.fields)])
     values = df.select(F.explode(cells).alias("c")).where("c.digest IS NOT NULL").groupBy("c.i", "c.digest").agg(

@@ -72,6 +72,13 @@ def test_summary_counts_what_was_loaded(imported):
     assert rows["lab", "lab_name"] == (0, 0, 0) and rows["authorship", "researcher_id"] == (0, 0, None)
 
 
+def test_summary_hashes_only_texts(spark):
+    rows = spark.createDataFrame([(1, "1", None), (1, "1", 7), (2, None, 7), (None, "", 7)], "id long, name string, size int")
+    summary = imports.describe(rows, "t")
+    assert normalise(summary.collect()) == normalise([("t", "id", 3, 2, None), ("t", "name", 3, 2, 2), ("t", "size", 3, 1, None)])
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("md5(") == 1
+
+
 def test_each_line_is_parsed_once(spark, monkeypatch):
     folder, parsed = tempfile.mkdtemp(prefix="export-"), spark.sparkContext.accumulator(0)
     for table in EXPORTED:
