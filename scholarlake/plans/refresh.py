@@ -9,7 +9,7 @@ stored files, so they describe exactly what readers will see.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,10 +83,14 @@ def refresh_strategic_dashboards(p: Portfolio, root: str, as_of: dt.date | None
     return _refresh(p, STRATEGIC, root, "strategic", as_of or dt.date.today())
 
 
-def manager_datasets(p: Portfolio) -> dict[str, DataFrame]:
-    """Strategic manager: four strategic views, equipment status, masked people."""
-    out = {name: fn(p) for name, fn in STRATEGIC.items()}
-    out["equipment_status"] = D.equipment_status(p)
+def manager_datasets(p: Portfolio, stored: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Strategic manager: four strategic views, equipment status, masked people.
+
+    Views of ``p`` that the caller has in ``stored`` are taken from there.
+    """
+    stored = stored or {}
+    views = {**STRATEGIC, "equipment_status": D.equipment_status}
+    out = {name: stored[name] if name in stored else fn(p) for name, fn in views.items()}
     out["masked_researchers"] = privacy.masked_researchers(p.researcher)
     return out
 

@@ -94,6 +94,18 @@ def test_nightly_run_writes_every_dataset(spark):
     assert again == counts
 
 
+def test_nightly_run_builds_views_once_that_extracts_share(spark, monkeypatch):
+    built = []
+    for name, view in R.STRATEGIC.items():
+        monkeypatch.setitem(R.STRATEGIC, name, lambda p, name=name, view=view: built.append(name) or view(p))
+    root = tempfile.mkdtemp(prefix="nightly-")
+    runs.nightly_portfolio_run(read_tables(spark, data_dir("odd")), root, dt.date(2026, 7, 1))
+    assert sorted(built) == sorted(R.STRATEGIC)
+    for name in [*R.STRATEGIC, "equipment_status"]:
+        view, extract = read_current(spark, f"{root}/views", name), read_current(spark, f"{root}/extracts/manager", name)
+        assert view.schema == extract.schema and normalise(view.collect()) == normalise(extract.collect()), name
+
+
 def test_clustered_tables_keep_every_row(spark):
     t = read_tables(spark, data_dir("sf0.01"))
     out = tempfile.mkdtemp(prefix="clustered-")
